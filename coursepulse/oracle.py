@@ -1,6 +1,8 @@
 """DuckDB reference SQL for the queries whose result SQL can state.
 
-Each ``<name>.sql`` file sits beside the code of the query it checks.  Tables
+Each ``<name>.sql`` file sits beside the code of the query it checks.  A file
+starting with ``-- uses shared`` continues the common CTEs of ``_shared.sql``
+(selection, dimensions and the five fact tables).  Tables
 are referenced by their names (registered as views); the pseudonymisation
 salt appears as ``{salt}`` and is filled in with the salt the jobs use by
 default.
@@ -18,15 +20,13 @@ SHARED = "_shared.sql"
 
 def oracle_queries(salt: str = DEVELOPMENT_SALT) -> dict[str, str]:
     """Query name -> DuckDB SQL."""
-    shared = {p.parent: p.read_text() for p in PACKAGE.rglob(SHARED)}
+    shared = (PACKAGE / SHARED).read_text()
     out = {}
     for path in sorted(PACKAGE.rglob("*.sql")):
         if path.name == SHARED:
             continue
         text = path.read_text()
-        prefix = ""
-        for folder, body in shared.items():
-            if "-- uses shared" in text and folder == path.parent:
-                prefix = body
-        out[path.stem] = (prefix + text).replace("{salt}", salt.replace("'", "''"))
+        if text.lstrip().startswith("-- uses shared"):
+            text = shared + text
+        out[path.stem] = text.replace("{salt}", salt.replace("'", "''"))
     return out
