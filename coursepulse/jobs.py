@@ -147,7 +147,8 @@ def _analyse(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...], job:
     """Store facts, summaries, summary files and chart data of the given kinds; return the summaries."""
     export = course_export(spark, tables_dir)
     root = new_run_dir(spark, job)
-    facts = {k: materialize(export.facts(k), os.path.join(root, "facts", k), ["course_id", "cmid"]) for k in kinds}
+    # The analysis only rereads its facts whole, so they are stored unpartitioned.
+    facts = {k: materialize(export.facts(k), os.path.join(root, "facts", k)) for k in kinds}
     out: dict[str, DataFrame] = {}
     charts: dict[str, DataFrame] = {}
     files = os.path.join(root, "summary_files")

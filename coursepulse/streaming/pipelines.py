@@ -40,8 +40,11 @@ def _source(spark: SparkSession, landing: str, schema: T.StructType, files_per_b
     return reader.parquet(landing)
 
 
-def _write_updates(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(table, "updates", f"batch_id={batch_id}"))
+def _write_updates(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(os.path.join(table, "updates", f"batch_id={batch_id}"))
 
 
 def _updates(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
