@@ -26,6 +26,7 @@ from coursepulse.plans.exports import FACT_COLUMNS, CourseExport
 from coursepulse.plans.quarantine import bad_records
 from coursepulse.session import job_salt, job_tz, new_run_dir
 from coursepulse.sources import api
+from coursepulse.sources.api_tables import LandedTables
 from coursepulse.sources import csv_files as csv
 from coursepulse.sources.store import FactStore
 from coursepulse.sources.tables import KINDS, CourseTables
@@ -375,3 +376,21 @@ def write_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
         csv.write_summary_file(per_user, "forum_posts", root),
     ]
     return lines[0].unionByName(lines[1]).unionByName(lines[2])
+
+
+# --------------------------------------------------------------------------- courses known through landed calls
+def landed_export(spark: SparkSession, tables_dir: str) -> CourseExport:
+    """The export of the courses whose data exists only as landed web-service calls."""
+    return CourseExport(LandedTables(CourseTables(spark, tables_dir).api_responses), job_salt(spark), job_tz(spark))
+
+
+def landed_course_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five analyses for the courses known only through landed calls (every activity exported)."""
+    export = landed_export(spark, tables_dir)
+    return A.course_analysis(
+        A.quiz_summary(export.quiz_attempts()),
+        A.assignment_summary(export.assignment_submissions()),
+        A.h5p_summary(export.h5p_attempts()),
+        A.forum_summary(export.forum_posts()),
+        A.database_summary(export.database_entries()),
+    )

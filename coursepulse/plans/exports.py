@@ -64,6 +64,24 @@ DATA_COLUMNS = (
     "created_at", "approved",
 )
 
+# Column types of the fact tables (for reading them back from text files).
+FACT_TYPES = {
+    "quiz": "course_id long, cmid long, quizid long, quiz_name string, anon_user string, attemptid long, attempt_no long, "
+    "state string, timestart string, timefinish string, started_unix long, finished_unix long, duration_seconds long, "
+    "duration_minutes double, raw_score double, raw_max double, scaled_max double, score_pct double, scaled_grade double, "
+    "timeopen long, timeclose long, timelimit_seconds long, attempts_allowed long",
+    "assign": "course_id long, cmid long, assignid long, assign_name string, anon_user string, submissionid long, status string, "
+    "submitted_unix long, submitted_at string, allowsubmissionsfromdate long, duedate long, cutoffdate long, "
+    "time_to_submit_seconds long, time_to_submit_hours double, grade string",
+    "h5pactivity": "course_id long, cmid long, h5pactivityid long, h5p_name string, anon_user string, attemptid long, "
+    "timestart string, timefinish string, started_unix long, finished_unix long, duration_seconds long, score double, "
+    "maxscore double, score_pct double",
+    "forum": "course_id long, cmid long, forumid long, forum_name string, discussionid long, postid long, parentid long, "
+    "anon_user string, created_unix long, created_at string, subject string",
+    "data": "course_id long, cmid long, databaseid long, database_name string, entryid long, anon_user string, "
+    "created_unix long, created_at string, approved boolean",
+}
+
 FACT_COLUMNS = {
     "quiz": QUIZ_COLUMNS,
     "assign": ASSIGN_COLUMNS,

@@ -6,6 +6,7 @@ import glob
 import os
 import tempfile
 
+from compare import diff
 from pyspark.sql import functions as F
 
 from coursepulse.sources import csv_files as csv
@@ -75,3 +76,21 @@ def test_resumable_export_neither_loses_nor_doubles(spark):
     export_resumable(store, build, activities, "run", batches=3)
     got = sorted(r.attemptid for r in store.read().collect())
     assert got == list(range(200))
+
+
+def test_every_kind_round_trips_through_csv(spark, data_root):
+    import os
+
+    from coursepulse import jobs
+
+    export = jobs.course_export(spark, os.path.join(data_root, "odd"))
+    root = tempfile.mkdtemp(prefix="csv-all-")
+    for kind in ("quiz", "assign", "h5pactivity", "forum", "data"):
+        facts = export.facts(kind)
+        csv.write_activity_files(facts, kind, root, [facts.columns[5]]).count()
+        back = csv.read_activity_files(spark, root, kind)
+        assert back.columns == facts.columns
+        want = [tuple(None if v == "" else v for v in r) for r in facts.collect()]
+        got = [tuple(r) for r in back.collect()]
+        problems = diff(want, got)
+        assert not problems, (kind, problems)
