@@ -394,3 +394,11 @@ def landed_course_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
         A.forum_summary(export.forum_posts()),
         A.database_summary(export.database_entries()),
     )
+
+
+def quiz_attempt_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.quiz_attempt_states(course_export(spark, tables_dir).quiz_attempts())
+
+
+def assignment_submission_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.assignment_submission_timing(course_export(spark, tables_dir).assignment_submissions())

@@ -196,3 +196,51 @@ def export_report(audit: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "saved").alias("exported"),
         F.sum("rows").cast("long").alias("rows"),
     )
+
+
+def quiz_attempt_states(attempts: DataFrame) -> DataFrame:
+    """Attempts per quiz and state (finished, inprogress, abandoned, overdue, ...) and their share.
+
+    The summaries count attempts in every state; this shows how much of a quiz's
+    activity is unfinished.  ``state_pct`` rounds ``100 * attempts / quiz attempts``
+    to one place by the exact value.
+    """
+    per_state = attempts.groupBy(*KEY, "state").agg(F.count(F.lit(1)).alias("attempts"))
+    per_quiz = attempts.groupBy(*KEY).agg(F.count(F.lit(1)).alias("total"))
+    return per_state.join(per_quiz, KEY, "inner").select(
+        *KEY,
+        "state",
+        "attempts",
+        round_exact(F.lit(100.0) * F.col("attempts").cast("double") / F.col("total").cast("double"), 1).alias("state_pct"),
+    )
+
+
+def assignment_submission_timing(submissions: DataFrame, last_day_seconds: int = 86400) -> DataFrame:
+    """How early students submit: hours from opening to submission and last-day submissions.
+
+    Over submissions with a known time to submit: ``timed`` rows, their mean and
+    median hours (rounded half to even to 1 place).  Over submissions with a
+    deadline (due date > 0): how many arrived in the last day up to the
+    deadline, and their share.
+    """
+    hours, submitted, due = F.col("time_to_submit_hours"), F.col("submitted_unix"), F.col("duedate")
+    with_due = submitted.isNotNull() & due.isNotNull() & (due > 0)
+    last_day = with_due & (submitted <= due) & (submitted > due - F.lit(last_day_seconds))
+    agg = submissions.groupBy(*KEY).agg(
+        F.count(hours).alias("timed"),
+        exact_mean(hours, 3).alias("mean_raw"),
+        F.median(hours).alias("median_raw"),
+        F.count_if(with_due).alias("with_deadline"),
+        F.count_if(last_day).alias("last_day"),
+    )
+    return agg.select(
+        *KEY,
+        "timed",
+        round_half_even(F.col("mean_raw"), 1).alias("mean_hours"),
+        round_half_even(F.col("median_raw"), 1).alias("median_hours"),
+        "with_deadline",
+        "last_day",
+        round_exact(F.try_divide(F.lit(100.0) * F.col("last_day").cast("double"), F.nullif(F.col("with_deadline"), F.lit(0)).cast("double")), 1).alias(
+            "last_day_pct"
+        ),
+    )
