@@ -13,6 +13,9 @@ and ``coursepulse.output.dir``.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +44,22 @@ FILE_ORDER = {
 }
 
 
+T_ = TypeVar("T_")
+
+# Independent Spark jobs submitted at once from driver threads; the scheduler
+# runs their tasks side by side, so small jobs do not leave executors idle.
+PARALLEL_JOBS = 4
+
+
+def run_together(tasks: dict[str, Callable[[], T_]]) -> dict[str, T_]:
+    """Run independent job-submitting callables concurrently; return their results by name."""
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_JOBS, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def course_export(spark: SparkSession, tables_dir: str) -> CourseExport:
     return CourseExport(CourseTables(spark, tables_dir), job_salt(spark), job_tz(spark))
 
@@ -110,11 +129,14 @@ def export_database_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored_facts(spark: SparkSession, export: CourseExport, root: str) -> dict[str, DataFrame]:
-    """All five fact tables written once under ``root`` (one salt) and read back."""
-    return {
-        kind: materialize(export.facts(kind), os.path.join(root, "facts", kind), ["course_id", "cmid"])
-        for kind in KINDS
-    }
+    """All five fact tables written once under ``root`` (one salt), partitioned by course, and read back.
+
+    A whole-run store is partitioned by course: per-activity folders would
+    multiply small files across every activity of every course.
+    """
+    return run_together(
+        {kind: (lambda k=kind: materialize(export.facts(k), os.path.join(root, "facts", k), ["course_id"])) for kind in KINDS}
+    )
 
 
 def export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,23 +161,33 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- analyses
-def _write_charts(charts: dict[str, DataFrame], root: str) -> None:
-    for name, df in charts.items():
-        df.write.mode("errorifexists").parquet(os.path.join(root, "charts", name))
-
-
 def _analyse(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...], job: str) -> dict[str, DataFrame]:
-    """Store facts, summaries, summary files and chart data of the given kinds; return the summaries."""
+    """Store facts, summaries, summary files and chart data of the given kinds; return the summaries.
+
+    Three rounds of independent jobs: the facts of each kind, then the
+    summaries, then summary files and chart tables, each round submitted at once.
+    """
     export = course_export(spark, tables_dir)
     root = new_run_dir(spark, job)
     # The analysis only rereads its facts whole, so they are stored unpartitioned.
-    facts = {k: materialize(export.facts(k), os.path.join(root, "facts", k)) for k in kinds}
-    out: dict[str, DataFrame] = {}
-    charts: dict[str, DataFrame] = {}
+    facts = run_together({k: (lambda k=k: materialize(export.facts(k), os.path.join(root, "facts", k))) for k in kinds})
+
+    plans = {
+        "quiz": lambda: A.quiz_summary(facts["quiz"]),
+        "assign": lambda: A.assignment_summary(facts["assign"]),
+        "h5pactivity": lambda: A.h5p_summary(facts["h5pactivity"]),
+        "forum": lambda: A.forum_summary(facts["forum"]),
+        "forum_posts_per_user": lambda: A.forum_posts_per_user(facts["forum"]),
+        "data": lambda: A.database_summary(facts["data"]),
+    }
+    wanted = [name for name in plans if (name if name != "forum_posts_per_user" else "forum") in kinds]
+    out = run_together({n: (lambda n=n: materialize(plans[n](), os.path.join(root, "summary", n))) for n in wanted})
+
     files = os.path.join(root, "summary_files")
-    if "quiz" in kinds:
-        quiz = materialize(A.quiz_summary(facts["quiz"]), os.path.join(root, "summary", "quiz"))
-        csv.write_summary_file(quiz, "quizzes", files).count()
+    writes: dict[str, Callable[[], object]] = {}
+    charts: dict[str, DataFrame] = {}
+    if "quiz" in out:
+        writes["quizzes_file"] = lambda: csv.write_summary_file(out["quiz"], "quizzes", files).count()
         trend = C.time_score_trend(facts["quiz"])
         charts.update(
             quiz_score_histogram=C.quiz_score_histogram(facts["quiz"]),
@@ -164,32 +196,24 @@ def _analyse(spark: SparkSession, tables_dir: str, kinds: tuple[str, ...], job:
             quiz_trend_line=C.trend_line_points(trend),
             quiz_scatter=C.scatter_points(facts["quiz"]),
         )
-        out["quiz"] = quiz
-    if "assign" in kinds:
-        assign = materialize(A.assignment_summary(facts["assign"]), os.path.join(root, "summary", "assign"))
-        csv.write_summary_file(assign, "assignments", files).count()
+    if "assign" in out:
+        writes["assignments_file"] = lambda: csv.write_summary_file(out["assign"], "assignments", files).count()
         charts.update(
             assignment_grade_histogram=C.assignment_grade_histogram(facts["assign"]),
             assignment_markers=C.histogram_markers(None, None, facts["assign"]),
         )
-        out["assign"] = assign
-    if "h5pactivity" in kinds:
-        h5p = materialize(A.h5p_summary(facts["h5pactivity"]), os.path.join(root, "summary", "h5p"))
+    if "h5pactivity" in out:
         charts.update(
             h5p_score_histogram=C.h5p_score_histogram(facts["h5pactivity"]),
             h5p_markers=C.histogram_markers(None, facts["h5pactivity"], None),
         )
-        out["h5pactivity"] = h5p
-    if "forum" in kinds:
-        forum = materialize(A.forum_summary(facts["forum"]), os.path.join(root, "summary", "forum"))
-        per_user = materialize(A.forum_posts_per_user(facts["forum"]), os.path.join(root, "summary", "forum_posts_per_user"))
-        csv.write_summary_file(per_user, "forum_posts", files).count()
-        out["forum"] = forum
-    if "data" in kinds:
-        out["data"] = materialize(A.database_summary(facts["data"]), os.path.join(root, "summary", "data"))
+    if "forum_posts_per_user" in out:
+        writes["forum_posts_file"] = lambda: csv.write_summary_file(out["forum_posts_per_user"], "forum_posts", files).count()
     if any(k in out for k in ("quiz", "h5pactivity", "assign", "forum")):
         charts["two_way_splits"] = A.two_way_splits(out.get("quiz"), out.get("h5pactivity"), out.get("assign"), out.get("forum"))
-    _write_charts(charts, root)
+    for name, df in charts.items():
+        writes[name] = lambda n=name, df=df: df.write.mode("errorifexists").parquet(os.path.join(root, "charts", n))
+    run_together(writes)
     return out
 
 
@@ -311,15 +335,22 @@ def forum_thread_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every landed call; land usable records per endpoint and quarantine failures."""
     root = new_run_dir(spark, "ingest_api_responses")
-    classified = materialize(api.classify_calls(CourseTables(spark, tables_dir).api_responses).drop("v"), os.path.join(root, "calls"))
-    usable = classified.where(F.col("status") == "ok")
-    usable_with_body = usable.join(
-        api.distinct_calls(CourseTables(spark, tables_dir).api_responses).select(*api.CALL_KEY, "body"), api.CALL_KEY, "inner"
-    ).withColumn("v", F.try_parse_json(F.col("body")))
-    api.landed_records(usable_with_body).hint("rebalance", "function").write.partitionBy("function").parquet(
-        os.path.join(root, "records")
+    raw = CourseTables(spark, tables_dir).api_responses
+    classified = materialize(api.classify_calls(raw).drop("v"), os.path.join(root, "calls"))
+    usable_with_body = (
+        classified.where(F.col("status") == "ok")
+        .join(api.distinct_calls(raw).select(*api.CALL_KEY, "body"), api.CALL_KEY, "inner")
+        .withColumn("v", F.try_parse_json(F.col("body")))
+    )
+    run_together(
+        {
+            "records": lambda: api.landed_records(usable_with_body)
+            .hint("rebalance", "function")
+            .write.partitionBy("function")
+            .parquet(os.path.join(root, "records")),
+            "quarantine": lambda: api.failed_calls(classified).write.parquet(os.path.join(root, "quarantine")),
+        }
     )
-    api.failed_calls(classified).write.parquet(os.path.join(root, "quarantine"))
     return api.ingest_report(classified)
 
 
@@ -348,11 +379,18 @@ def write_activity_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One CSV per activity of all five fact tables; one row per file written."""
     export = course_export(spark, tables_dir)
     root = new_run_dir(spark, "activity_csv")
-    parts = [csv.write_activity_files(export.facts(kind), kind, root, FILE_ORDER[kind]) for kind in KINDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return materialize(out, os.path.join(root, "_files"))
+    written = run_together(
+        {
+            kind: (lambda k=kind: materialize(
+                csv.write_activity_files(export.facts(k), k, root, FILE_ORDER[k]), os.path.join(root, "_files", k)
+            ))
+            for kind in KINDS
+        }
+    )
+    out = written[KINDS[0]]
+    for kind in KINDS[1:]:
+        out = out.unionByName(written[kind])
+    return out
 
 
 def read_activity_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,15 +405,18 @@ def write_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quiz, assignment and posts-per-user summary files per course; one row per data line."""
     export = course_export(spark, tables_dir)
     root = new_run_dir(spark, "summary_csv")
-    quiz = A.quiz_summary(export.quiz_attempts())
-    assign = A.assignment_summary(export.assignment_submissions())
-    per_user = A.forum_posts_per_user(export.forum_posts())
-    lines = [
-        csv.write_summary_file(quiz, "quizzes", root),
-        csv.write_summary_file(assign, "assignments", root),
-        csv.write_summary_file(per_user, "forum_posts", root),
-    ]
-    return lines[0].unionByName(lines[1]).unionByName(lines[2])
+    summaries = {
+        "quizzes": lambda: A.quiz_summary(export.quiz_attempts()),
+        "assignments": lambda: A.assignment_summary(export.assignment_submissions()),
+        "forum_posts": lambda: A.forum_posts_per_user(export.forum_posts()),
+    }
+    lines = run_together(
+        {
+            name: (lambda n=name: materialize(csv.write_summary_file(summaries[n](), n, root), os.path.join(root, "_lines", n)))
+            for name in summaries
+        }
+    )
+    return lines["quizzes"].unionByName(lines["assignments"]).unionByName(lines["forum_posts"])
 
 
 # --------------------------------------------------------------------------- courses known through landed calls
