@@ -57,15 +57,18 @@ def job_tz(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    The session's setting wins.  Only when none is set (a local run) is a fresh
-    folder created and registered, so lineage can still be cut reliably.
+    The session's setting wins.  Only a local session (``local[...]`` master)
+    with none set gets a fresh folder of its own; on a cluster a machine-local
+    folder would not be shared, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
-        return current
+        return sc.getCheckpointDir() or current
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir (or coursepulse.output.dir) to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="coursepulse-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
