@@ -137,13 +137,20 @@ class CourseExport:
     def quiz_attempts(self, attempt_log: DataFrame | None = None, activities: DataFrame | None = None) -> DataFrame:
         """Current state of every attempt at a selected quiz by an enrolled user."""
         log = self.tables.quiz_attempt_log if attempt_log is None else attempt_log
-        quizzes = self.selected("quiz") if activities is None else activities
         current = keep_last(
             log,
             ["attemptid"],
             ["fetched_at"],
             ["course_id", "quizid", "userid", "attempt", "state", "timestart", "timefinish", "sumgrades"],
         )
+        return self.attempt_facts(current, activities)
+
+    def attempt_facts(self, current: DataFrame, activities: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+        """Fact rows of attempt states that are already one per attempt (or signed changes of them).
+
+        ``carry`` names extra input columns passed through unchanged.
+        """
+        quizzes = self.selected("quiz") if activities is None else activities
         settings = listing_of(self.tables.activity_settings, "quiz").select(
             F.col("course_id"),
             F.col("instance").alias("quizid"),
@@ -187,6 +194,7 @@ class CourseExport:
             "timeclose",
             "timelimit_seconds",
             "attempts_allowed",
+            *carry,
         )
 
     # -- assignment submissions --------------------------------------------
