@@ -1,4 +1,4 @@
--- Common CTEs of the reference SQL: selection, module dimension, listings and the five fact tables.
+-- Common CTEs of the result SQL: selection, module dimension, listings and the five fact tables.
 WITH
 sel_lists AS (
     UNPIVOT (SELECT course_id, quiz, assign, h5pactivity, forum, "data" FROM selections)

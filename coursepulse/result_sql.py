@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the queries whose result SQL can state.
+"""DuckDB SQL stating the result of the jobs whose result SQL can state.
 
 Each ``<name>.sql`` file sits beside the code of the query it checks.  A file
 starting with ``-- uses shared`` continues the common CTEs of ``_shared.sql``
@@ -18,7 +18,7 @@ PACKAGE = Path(__file__).resolve().parent
 SHARED = "_shared.sql"
 
 
-def oracle_queries(salt: str = DEVELOPMENT_SALT) -> dict[str, str]:
+def result_queries(salt: str = DEVELOPMENT_SALT) -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     shared = (PACKAGE / SHARED).read_text()
     out = {}

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running it."""
+"""Every job that has result SQL returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ import pytest
 from compare import diff, duckdb_rows
 
 from coursepulse import jobs
-from coursepulse.oracle import oracle_queries
+from coursepulse.result_sql import result_queries
 from coursepulse.session import DEVELOPMENT_SALT
 
-NAMES = sorted(n for n in oracle_queries() if hasattr(jobs, n))
+NAMES = sorted(n for n in result_queries() if hasattr(jobs, n))
 FOLDERS = ("sf0.001", "odd")
 
 
@@ -25,9 +25,9 @@ def dev_salt(spark):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_root, dev_salt, folder, name):
+def test_job_matches_result_sql(spark, data_root, dev_salt, folder, name):
     tables = os.path.join(data_root, folder)
-    cols, expected = duckdb_rows(tables, oracle_queries()[name])
+    cols, expected = duckdb_rows(tables, result_queries()[name])
     actual = [tuple(r) for r in getattr(jobs, name)(spark, tables).select(*cols).collect()]
     problems = diff(expected, actual)
     assert not problems, "\n".join(problems)
