@@ -443,3 +443,13 @@ def quiz_attempt_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assignment_submission_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.assignment_submission_timing(course_export(spark, tables_dir).assignment_submissions())
+
+
+def landed_export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per activity of the courses known through landed calls: rows exported, failed calls, status."""
+    from coursepulse.sources.api_tables import failed_activity_calls
+
+    export = landed_export(spark, tables_dir)
+    counts = R.fact_counts(R.stacked_facts(export))
+    failures = failed_activity_calls(CourseTables(spark, tables_dir).api_responses, export.tables)
+    return R.export_audit_with_failures(export.activities, counts, failures)

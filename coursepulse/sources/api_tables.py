@@ -288,3 +288,42 @@ class LandedTables:
             .otherwise(api.integral(approved).cast("int"))
             .alias("approved"),
         )
+
+
+# Which activity a per-activity call is about: endpoint -> (kind, parameter holding the instance).
+ACTIVITY_CALLS = {
+    "mod_quiz_get_user_attempts": ("quiz", "quizid"),
+    "mod_assign_get_submissions": ("assign", "assignmentids[0]"),
+    "mod_assign_get_grades": ("assign", "assignmentids[0]"),
+    "mod_h5pactivity_get_user_attempts": ("h5pactivity", "h5pactivityid"),
+    "mod_h5pactivity_get_results": ("h5pactivity", "h5pactivityid"),
+    "mod_forum_get_forum_discussions": ("forum", "forumid"),
+    "mod_data_get_entries": ("data", "databaseid"),
+}
+
+
+def failed_activity_calls(responses: DataFrame, tables: LandedTables) -> DataFrame:
+    """Failed calls per activity: ``course_id, kind, instance, failed_calls``.
+
+    Discussion-post calls name a discussion, which is mapped to its forum
+    through the usable discussion listings.
+    """
+    classified = api.classify_calls(responses).where(F.col("status") != "ok")
+    direct = None
+    for function, (kind, param) in ACTIVITY_CALLS.items():
+        part = classified.where(F.col("function") == function).select(
+            "course_id", F.lit(kind).alias("kind"), F.col("params")[param].try_cast("long").alias("instance")
+        )
+        direct = part if direct is None else direct.unionByName(part)
+    discussions = tables._records("mod_forum_get_forum_discussions").select(
+        "course_id",
+        F.col("params")["forumid"].try_cast("long").alias("instance"),
+        F.coalesce(_int(F.col("record"), "$.discussion"), _int(F.col("record"), "$.id")).alias("discussionid"),
+    ).distinct()
+    posts = (
+        classified.where(F.col("function") == "mod_forum_get_discussion_posts")
+        .select("course_id", F.col("params")["discussionid"].try_cast("long").alias("discussionid"))
+        .join(discussions, ["course_id", "discussionid"], "inner")
+        .select("course_id", F.lit("forum").alias("kind"), "instance")
+    )
+    return direct.unionByName(posts).groupBy("course_id", "kind", "instance").agg(F.count(F.lit(1)).alias("failed_calls"))

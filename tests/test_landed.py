@@ -65,3 +65,45 @@ def test_landed_quiz_attempts_match_a_plain_reading(spark, data_root):
     assert got == expected and got
     overview = {(r.course_id, r.kind, r.cmid): r.rows for r in jobs.landed_course_analysis(spark, tables).collect()}
     assert all(overview[(c, "quiz", m)] == n for (c, m), n in expected.items())
+
+
+PARAMS = {
+    "mod_quiz_get_user_attempts": ("quiz", "quizid"),
+    "mod_assign_get_submissions": ("assign", "assignmentids[0]"),
+    "mod_assign_get_grades": ("assign", "assignmentids[0]"),
+    "mod_h5pactivity_get_user_attempts": ("h5pactivity", "h5pactivityid"),
+    "mod_h5pactivity_get_results": ("h5pactivity", "h5pactivityid"),
+    "mod_forum_get_forum_discussions": ("forum", "forumid"),
+    "mod_data_get_entries": ("data", "databaseid"),
+}
+
+
+def test_landed_audit_counts_failed_calls(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT course_id, function, seq, params, body, error FROM read_parquet('{os.path.join(tables, 'api_responses.parquet')}')"
+    ).fetchall()
+    failed: dict[tuple[int, str, int], int] = {}
+    for course, fn, _seq, params, body, error in rows:
+        if fn not in PARAMS:
+            continue
+        params = dict(params) if not isinstance(params, dict) else params
+        bad = error is not None or body is None
+        if not bad:
+            try:
+                data = json.loads(body)
+                bad = isinstance(data, dict) and bool(data.get("exception"))
+            except ValueError:
+                bad = True
+        if bad:
+            kind, key = PARAMS[fn]
+            k = (course, kind, int(params[key]))
+            failed[k] = failed.get(k, 0) + 1
+    export = jobs.landed_export(spark, tables)
+    instance = {(r.course_id, r.kind, r.cmid): r.instance for r in export.activities.collect()}
+    audit = jobs.landed_export_audit(spark, tables).collect()
+    for r in audit:
+        if r.kind != "forum":
+            assert r.failed_calls == failed.get((r.course_id, r.kind, instance[(r.course_id, r.kind, r.cmid)]), 0), r
+        assert r.status == ("saved" if r.rows > 0 else "failed" if r.failed_calls > 0 else "empty")
+    assert sum(r.failed_calls for r in audit if r.kind != "forum") > 0
