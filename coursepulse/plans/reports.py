@@ -221,49 +221,29 @@ def assignment_submission_timing(submissions: DataFrame, last_day_seconds: int =
     Over submissions with a known time to submit: ``timed`` rows, their mean and
     median hours (rounded half to even to 1 place).  Over submissions with a
     deadline (due date > 0): how many arrived in the last day up to the
-    deadline, and their share.
+    deadline, and their share.  Hours take many distinct values, so the exact
+    median comes from per-value counts rather than an in-memory value map.
     """
+    from coursepulse.operators.distribution import exact_median
+
     hours, submitted, due = F.col("time_to_submit_hours"), F.col("submitted_unix"), F.col("duedate")
     with_due = submitted.isNotNull() & due.isNotNull() & (due > 0)
     last_day = with_due & (submitted <= due) & (submitted > due - F.lit(last_day_seconds))
     agg = submissions.groupBy(*KEY).agg(
         F.count(hours).alias("timed"),
         exact_mean(hours, 3).alias("mean_raw"),
-        F.median(hours).alias("median_raw"),
         F.count_if(with_due).alias("with_deadline"),
         F.count_if(last_day).alias("last_day"),
     )
-    return agg.select(
+    median = exact_median(submissions, KEY, "time_to_submit_hours")
+    return agg.join(median, KEY, "left").select(
         *KEY,
         "timed",
         round_half_even(F.col("mean_raw"), 1).alias("mean_hours"),
-        round_half_even(F.col("median_raw"), 1).alias("median_hours"),
+        round_half_even(F.col("median"), 1).alias("median_hours"),
         "with_deadline",
         "last_day",
         round_exact(F.try_divide(F.lit(100.0) * F.col("last_day").cast("double"), F.nullif(F.col("with_deadline"), F.lit(0)).cast("double")), 1).alias(
             "last_day_pct"
         ),
     )
-
-
-def export_audit_with_failures(activities: DataFrame, counts: DataFrame, failures: DataFrame) -> DataFrame:
-    """Rows saved, failed calls and status per exported activity of courses fetched from the web service.
-
-    ``saved`` when rows were written (some calls may still have failed),
-    ``failed`` when nothing was written and calls failed, else ``empty``.
-    """
-    joined = (
-        activities.select("course_id", "kind", "cmid", "instance")
-        .join(counts, ["kind", "course_id", "cmid"], "left")
-        .join(failures, ["course_id", "kind", "instance"], "left")
-    )
-    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
-    failed = F.coalesce(F.col("failed_calls"), F.lit(0)).cast("long")
-    return joined.select(
-        "course_id",
-        "kind",
-        "cmid",
-        F.when(rows > 0, "saved").when(failed > 0, "failed").otherwise("empty").alias("status"),
-        rows.alias("rows"),
-        failed.alias("failed_calls"),
-    )

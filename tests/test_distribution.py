@@ -103,3 +103,16 @@ def test_grade_findings(spark):
     ).withColumn("assign_name", F.lit("A"))
     s = A.assignment_summary(df).first()
     assert (s.mean_grade, s.median_grade, s.band_label, s.skew_label) == (40.0, 10.0, "struggling", "right_skewed")
+
+
+def test_exact_median_matches_numpy(spark):
+    rng = random.Random(11)
+    rows = [(1, g, float(rng.randint(-50, 50)) / 4) for g in range(30) for _ in range(rng.randint(1, 25))]
+    rows += [(2, 0, None), (2, 0, 3.0)]
+    df = spark.createDataFrame(rows, "course_id long, cmid long, v double")
+    got = {(r.course_id, r.cmid): r.median for r in D.exact_median(df, ["course_id", "cmid"], "v").collect()}
+    groups = {}
+    for c, g, v in rows:
+        if v is not None:
+            groups.setdefault((c, g), []).append(v)
+    assert got == {k: float(np.median(v)) for k, v in groups.items()}
