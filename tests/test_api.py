@@ -68,3 +68,42 @@ def test_catalog_roster_and_grades(spark):
     assert sorted(r.userid for r in api.enrolled_roster(calls).collect()) == [5, 6]
     got = {(r.assignid, r.userid): r.grade for r in api.latest_assignment_grades(calls).collect()}
     assert got == {(3, 1): None, (3, 2): "7.5"}
+
+
+def test_landed_tables_expand_forums_and_nested_listings(spark):
+    from coursepulse.sources.api_tables import LandedTables
+
+    def call(seq, fn, params, body):
+        return (2, fn, params, seq, json.dumps(body), None, 1, LANDED)
+
+    # Made-up landed answers of one course.
+    rows = [
+        call(0, "core_course_get_contents", {"courseid": "2"}, [
+            {"modules": [{"id": 20, "modname": "forum", "instance": 5, "name": "F"},
+                         {"id": 21, "modname": "assign", "instance": 6, "name": "A"}]},
+        ]),
+        call(1, "core_enrol_get_enrolled_users", {"courseid": "2"}, [{"id": 7}, {"id": 8}]),
+        call(2, "mod_forum_get_forums_by_courses", {"courseids[0]": "2"}, [{"id": 5, "name": "Forum five"}]),
+        call(3, "mod_forum_get_forum_discussions", {"forumid": "5"}, {"discussions": [{"discussion": 50, "id": 1}, {"id": 51}]}),
+        call(4, "mod_forum_get_discussion_posts", {"discussionid": "50"}, {"posts": [
+            {"id": 500, "parent": 0, "userid": 7, "author": {"id": 7}, "timecreated": 1704067200, "subject": "Hi"},
+            {"id": 501, "parent": 500, "userid": None, "author": {"id": 8}, "timecreated": 1704067300, "subject": "Re: Hi"},
+        ]}),
+        call(5, "mod_forum_get_discussion_posts", {"discussionid": "51"}, [
+            {"id": 510, "parent": 0, "userid": 8, "author": None, "timecreated": 1704067400, "subject": "Q"},
+        ]),
+        call(6, "mod_assign_get_assignments", {"courseids[0]": "2"}, {"courses": [{"id": 2, "assignments": [
+            {"id": 6, "name": "A", "allowsubmissionsfromdate": 100, "duedate": 1000, "cutoffdate": 0}]}]}),
+        call(7, "mod_assign_get_submissions", {"assignmentids[0]": "6"}, {"assignments": [{"assignmentid": 6, "submissions": [
+            {"id": 60, "userid": 7, "status": "submitted", "timemodified": 900, "timecreated": 800}]}]}),
+    ]
+    landed = LandedTables(spark.createDataFrame(rows, schema("api_responses")))
+    posts = {r.postid: (r.forumid, r.discussionid, r.userid, r.author) for r in landed.forum_post_log.collect()}
+    assert posts[500][:3] == (5, 50, 7) and posts[501][2] is None and posts[501][3]["id"] == 8
+    assert posts[510][:3] == (5, 51, 8) and posts[510][3] is None
+    settings = {(r.kind, r.instance): r for r in landed.activity_settings.collect()}
+    assert settings[("forum", 5)].name == "Forum five" and settings[("assign", 6)].duedate == 1000
+    selection = landed.selections.first()
+    assert (selection.forum, selection.assign, selection.quiz) == ("20", "21", "")
+    subs = landed.assign_submissions.collect()
+    assert [(s.assignid, s.userid, s.timemodified) for s in subs] == [(6, "7", 900)]
