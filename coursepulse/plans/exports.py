@@ -134,16 +134,19 @@ class CourseExport:
         )
 
     # -- quiz attempts -----------------------------------------------------
-    def quiz_attempts(self, attempt_log: DataFrame | None = None, activities: DataFrame | None = None) -> DataFrame:
-        """Current state of every attempt at a selected quiz by an enrolled user."""
+    def current_attempts(self, attempt_log: DataFrame | None = None) -> DataFrame:
+        """The latest fetched state of every attempt (one row per ``attemptid``)."""
         log = self.tables.quiz_attempt_log if attempt_log is None else attempt_log
-        current = keep_last(
+        return keep_last(
             log,
             ["attemptid"],
             ["fetched_at"],
             ["course_id", "quizid", "userid", "attempt", "state", "timestart", "timefinish", "sumgrades"],
         )
-        return self.attempt_facts(current, activities)
+
+    def quiz_attempts(self, attempt_log: DataFrame | None = None, activities: DataFrame | None = None) -> DataFrame:
+        """Current state of every attempt at a selected quiz by an enrolled user."""
+        return self.attempt_facts(self.current_attempts(attempt_log), activities)
 
     def attempt_facts(self, current: DataFrame, activities: DataFrame | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
         """Fact rows of attempt states that are already one per attempt (or signed changes of them).

@@ -107,3 +107,19 @@ def test_landed_tables_expand_forums_and_nested_listings(spark):
     assert (selection.forum, selection.assign, selection.quiz) == ("20", "21", "")
     subs = landed.assign_submissions.collect()
     assert [(s.assignid, s.userid, s.timemodified) for s in subs] == [(6, "7", 900)]
+
+
+def test_read_responses_filters_one_endpoint_in_the_scan(spark):
+    import os
+    import tempfile
+
+    from coursepulse.sources.api_tables import read_responses
+
+    path = os.path.join(tempfile.mkdtemp(prefix="landed-"), "calls")
+    rows = [("core_enrol_get_enrolled_users", "[]", None), ("mod_quiz_get_user_attempts", '{"attempts": []}', None)]
+    _calls(spark, rows).write.parquet(path)
+    df = read_responses(spark, path, "mod_quiz_get_user_attempts")
+    assert [r.function for r in df.collect()] == ["mod_quiz_get_user_attempts"]
+    df.createOrReplaceTempView("landed_calls_under_test")
+    plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM landed_calls_under_test").first()[0]
+    assert "PushedFilters" in plan and "EqualTo(function,mod_quiz_get_user_attempts)" in plan
