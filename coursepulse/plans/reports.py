@@ -247,3 +247,26 @@ def assignment_submission_timing(submissions: DataFrame, last_day_seconds: int =
             "last_day_pct"
         ),
     )
+
+
+def export_audit_with_failures(activities: DataFrame, counts: DataFrame, failures: DataFrame) -> DataFrame:
+    """Rows saved, failed calls and status per exported activity of courses fetched from the web service.
+
+    ``saved`` when rows were written (some calls may still have failed),
+    ``failed`` when nothing was written and calls failed, else ``empty``.
+    """
+    joined = (
+        activities.select("course_id", "kind", "cmid", "instance")
+        .join(counts, ["kind", "course_id", "cmid"], "left")
+        .join(failures, ["course_id", "kind", "instance"], "left")
+    )
+    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("long")
+    failed = F.coalesce(F.col("failed_calls"), F.lit(0)).cast("long")
+    return joined.select(
+        "course_id",
+        "kind",
+        "cmid",
+        F.when(rows > 0, "saved").when(failed > 0, "failed").otherwise("empty").alias("status"),
+        rows.alias("rows"),
+        failed.alias("failed_calls"),
+    )
