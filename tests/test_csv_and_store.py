@@ -94,3 +94,22 @@ def test_every_kind_round_trips_through_csv(spark, data_root):
         got = [tuple(r) for r in back.collect()]
         problems = diff(want, got)
         assert not problems, (kind, problems)
+
+
+def test_failed_write_exposes_nothing_and_rerun_completes(spark):
+    schema = "course_id long, cmid long, attemptid long"
+    facts = spark.range(300).select(F.lit(1).cast("long").alias("course_id"), (F.col("id") % 6).alias("cmid"), F.col("id").alias("attemptid"))
+    activities = facts.select("course_id", "cmid").distinct()
+    store = FactStore(spark, tempfile.mkdtemp(prefix="store-fail-"), spark.createDataFrame([], schema).schema)
+    store.write_activities(facts.where("cmid = 0"), activities.where("cmid = 0"), "run")
+    # A task fails part-way through the second write (a made-up failure for the test).
+    failing = facts.where("cmid > 0").withColumn(
+        "attemptid", F.when(F.col("attemptid") == 299, F.raise_error(F.lit("disk lost"))).otherwise(F.col("attemptid"))
+    )
+    try:
+        store.write_activities(failing, activities.where("cmid > 0"), "run")
+    except Exception:
+        pass
+    assert sorted(r.attemptid for r in store.read().collect()) == list(range(0, 300, 6))
+    export_resumable(store, lambda subset: facts.join(subset, ["course_id", "cmid"], "left_semi"), activities, "run", batches=2)
+    assert sorted(r.attemptid for r in store.read().collect()) == list(range(300))
