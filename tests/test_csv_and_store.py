@@ -113,3 +113,11 @@ def test_failed_write_exposes_nothing_and_rerun_completes(spark):
     assert sorted(r.attemptid for r in store.read().collect()) == list(range(0, 300, 6))
     export_resumable(store, lambda subset: facts.join(subset, ["course_id", "cmid"], "left_semi"), activities, "run", batches=2)
     assert sorted(r.attemptid for r in store.read().collect()) == list(range(300))
+
+
+def test_files_land_under_a_file_uri_root(spark):
+    facts = spark.createDataFrame([(1, 10, 1, "Q", "u_1", 1.0, 10.0, 5)], QUIZ_COLS)
+    root = tempfile.mkdtemp(prefix="csv-uri-")
+    csv.write_activity_files(facts, "quiz", "file:" + root, ["attemptid"]).count()
+    assert os.path.exists(os.path.join(root, "1", "quiz_10.csv"))
+    assert [r.attemptid for r in csv.read_quiz_files(spark, "file:" + root).collect()] == [1]
