@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm import decontamination, personal_data, quality_rules, secret_scan, simhash_dedup, source_mixing, url_filter, warc_bundles
+from coursepulse.llm import (
+    decontamination,
+    license_scan,
+    ngram_scores,
+    personal_data,
+    quality_rules,
+    secret_scan,
+    simhash_dedup,
+    source_mixing,
+    url_filter,
+    warc_bundles,
+)
 from coursepulse.llm.tables import read_table, stored
 
 
@@ -104,3 +115,15 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, and how well the rest of the corpus predicts them, in total and per word."""
+    scores = ngram_scores.document_scores(read_table(spark, tables_dir, "documents"))
+    return scores.withColumn("score_per_word", F.try_divide("log_score", "n_words"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per paragraph that announces a licence: document, family, probability and confirmation."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return license_scan.find_licenses(docs, license_scan.train(docs))
