@@ -78,25 +78,26 @@ def document_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         return pd.DataFrame(answers, columns=["block", "part", "n", "totals", "all"])
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        tables, totals = _table(rows["text"], order), []
-        for n, (grams, _) in enumerate(tables):
-            total = np.zeros(len(grams), np.int64)
+        texts = [_grams(t, order) for t in rows["text"]]
+        everything, per_level = int(answers["all"][answers["n"] == 0].sum()), []
+        for n in range(order):
+            grams, place = np.unique(np.concatenate([t[n] for t in texts]), return_inverse=True)
+            total, part_of = np.zeros(len(grams), np.int64), grams % np.uint64(parts)
             for part, got in zip(answers["part"][answers["n"] == n], answers["totals"][answers["n"] == n]):
-                total[grams % np.uint64(parts) == part] = np.frombuffer(got, np.int64)
-            totals.append(total)
-        everything = int(answers["all"][answers["n"] == 0].sum())
+                total[part_of == part] = np.frombuffer(got, np.int64)
+            places = np.split(place.astype(np.int32), np.cumsum([len(t[n]) for t in texts])[:-1])
+            per_level.append((total, places))
         scored = []
-        for doc_id, text in zip(rows["doc_id"], rows["text"]):
-            levels = _grams(text, order)
-            others = [everything - len(levels[0])]  # words outside this document, then each n-gram's count there
-            for (grams, _), total, own in zip(tables, totals, levels):
-                _, place, counts = np.unique(own, return_inverse=True, return_counts=True)
-                others.append(total[np.searchsorted(grams, own)] - counts[place])
+        for i, (doc_id, text) in enumerate(zip(rows["doc_id"], texts)):
+            others = [everything - len(text[0])]  # words outside this document, then each n-gram's count there
+            for total, places in per_level:
+                distinct, place, counts = np.unique(places[i], return_inverse=True, return_counts=True)
+                others.append((total[distinct] - counts)[place])
             value = backoff ** (order - 1) * np.maximum(others[1], 0.5) / max(others[0], 1)
             for n in range(2, order + 1):
                 seen = others[n] > 0
                 value[n - 1 :][seen] = backoff ** (order - n) * others[n][seen] / others[n - 1][:-1][seen]
-            scored.append((doc_id, len(levels[0]), float(np.log(value).sum())))
+            scored.append((doc_id, len(text[0]), float(np.log(value).sum())))
         return pd.DataFrame(scored, columns=["doc_id", "n_words", "log_score"])
 
     asked = laid.groupBy("block").applyInPandas(ask, "block int, part int, n int, grams binary, counts binary")
