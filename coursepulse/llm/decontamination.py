@@ -140,7 +140,10 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, spans: bool = False,
 
     Documents below the contamination share stay as they are.
     """
-    marked = with_benchmark_hits(docs, benchmark_windows(items, width))
-    if spans:
-        return marked.withColumn("text", F.when(is_contaminated(F.col("overlap")), without_passages(F.col("text"), F.col("overlap"))).otherwise(F.col("text"))).drop("overlap")
-    return marked.where(~is_contaminated(F.col("overlap"))).drop("overlap")
+    rows = docs.select("text", F.struct("*").alias("row"))
+    marked = with_benchmark_hits(rows, benchmark_windows(items, width))
+    overlap = F.col("overlap")
+    if not spans:
+        return marked.where(~is_contaminated(overlap)).select("row.*")
+    text = F.when(is_contaminated(overlap), without_passages(F.col("text"), overlap)).otherwise(F.col("text"))
+    return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -90,6 +90,11 @@ def with_copies(docs: DataFrame, seed: int = SEED, **mix) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, seed: int = SEED, **mix) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as taken, with its number in ``copy`` (from 1)."""
-    taken = with_copies(docs.withColumn("size", word_count(F.col("text"))), seed, **mix).where("copies > 0")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    """The mix itself: each row of ``docs`` as often as taken, with its number in ``copy`` (from 1).
+
+    All columns of ``docs`` stay; if one is named ``copy``, the number goes to ``copy_number``.
+    """
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
+    taken = with_copies(rows, seed, **mix).where("copies > 0")
+    number = "copy_number" if "copy" in docs.columns else "copy"
+    return taken.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(number))
