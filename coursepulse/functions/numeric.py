@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 # products with a small power of ten are exact.
 _SPLIT = 134217729.0
 
+# A decimal number or infinity, with white space around it.
+_DECIMAL = r"(?i)^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf(?:inity)?)\s*$"
+
 
 def _no_negative_zero(x: Column) -> Column:
     return F.when(x == 0.0, F.lit(0.0)).otherwise(x)
@@ -62,8 +65,11 @@ def nan_to_null(x: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """Read text as a double; junk, blanks and NaN become NULL."""
-    return nan_to_null(text.try_cast("double"))
+    """Read text as a double; junk, blanks and NaN become NULL.
+
+    Only decimal notation counts: a cast alone would also read ``90d`` and ``0x1p3``.
+    """
+    return F.when(text.rlike(_DECIMAL), nan_to_null(text.try_cast("double")))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

@@ -39,19 +39,24 @@ def pseudonymise(user_id: Column, salt: str, length: int = 12) -> Column:
     return F.concat(F.lit("u_"), F.substring(digest, 1, length))
 
 
+def _utc_wall(epoch_seconds: Column) -> Column:
+    """UTC wall-clock time; NULL outside the years 1 to 9999 (a day less at either end, for time zones)."""
+    known = F.when(epoch_seconds.between(-62135510400, 253402214400), epoch_seconds)
+    return F.timestamp_add("SECOND", known, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def local_time(epoch_seconds: Column, tz: str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` wall-clock time in ``tz``; NULL for NULL or 0.
+    """``yyyy-MM-dd HH:mm:ss`` wall-clock time in ``tz``; NULL for NULL, 0 and impossible times.
 
     Built on TIMESTAMP_NTZ, so the result does not depend on the session time zone.
     """
-    utc_wall = F.timestamp_add("SECOND", epoch_seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
+    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), _utc_wall(epoch_seconds))
     return F.when(epoch_seconds != 0, F.date_format(local, "yyyy-MM-dd HH:mm:ss"))
 
 
 def utc_day(epoch_seconds: Column) -> Column:
-    """UTC calendar date of an epoch-seconds value."""
-    return F.to_date(F.timestamp_add("SECOND", epoch_seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
+    """UTC calendar date of an epoch-seconds value; NULL for impossible times."""
+    return F.to_date(_utc_wall(epoch_seconds))
 
 
 def first_truthy(primary: Column, fallback: Column) -> Column:
@@ -60,8 +65,8 @@ def first_truthy(primary: Column, fallback: Column) -> Column:
 
 
 def nonzero_difference(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` when both are non-NULL and non-zero, else NULL."""
-    return F.nullif(later, F.lit(0)) - F.nullif(earlier, F.lit(0))
+    """``later - earlier`` when both are non-NULL and non-zero, else NULL (also where no long holds it)."""
+    return F.try_subtract(F.nullif(later, F.lit(0)), F.nullif(earlier, F.lit(0)))
 
 
 def score_percent(score: Column, maximum: Column) -> Column:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,11 @@ from coursepulse.operators import catalog
 from coursepulse.operators.threads import thread_depth, thread_sizes
 from coursepulse.plans import analyses as A
 from coursepulse.plans import charts as C
+from coursepulse.plans import findings
 from coursepulse.plans import reports as R
 from coursepulse.plans.exports import FACT_COLUMNS, CourseExport
 from coursepulse.plans.quarantine import bad_records
+from coursepulse.plans.requests import course_fetch_requests as fetch_requests
 from coursepulse.session import job_salt, job_tz, new_run_dir
 from coursepulse.sources import api
 from coursepulse.sources.api_tables import LandedTables
@@ -70,7 +73,7 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     writer.parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)
 
 
@@ -88,6 +91,11 @@ def quiz_attempt_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.quiz_attempt_requests(export.activities, export.tables.roster())
 
 
+def course_fetch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web-service call that a full export of the selected activities needs."""
+    return fetch_requests(course_export(spark, tables_dir))
+
+
 def resolve_listing_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
     export = course_export(spark, tables_dir)
     return catalog.resolve_listing_instances(export.activities, export.tables.activity_settings)
@@ -331,20 +339,26 @@ def forum_thread_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return thread_sizes(thread_depth(log), log)
 
 
+def activity_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every finding of the quiz, assignment, exercise and forum analyses as a sentence with its numbers."""
+    summaries = _analyse(spark, tables_dir, ("quiz", "assign", "h5pactivity", "forum"), "activity_findings")
+    return (
+        findings.quiz_findings(summaries["quiz"])
+        .unionByName(findings.assignment_findings(summaries["assign"]))
+        .unionByName(findings.h5p_findings(summaries["h5pactivity"]))
+        .unionByName(findings.forum_findings(summaries["forum"]))
+    )
+
+
 # --------------------------------------------------------------------------- landed API calls
 def ingest_api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every landed call; land usable records per endpoint and quarantine failures."""
     root = new_run_dir(spark, "ingest_api_responses")
     raw = CourseTables(spark, tables_dir).api_responses
-    classified = materialize(api.classify_calls(raw).drop("v"), os.path.join(root, "calls"))
-    usable_with_body = (
-        classified.where(F.col("status") == "ok")
-        .join(api.distinct_calls(raw).select(*api.CALL_KEY, "body"), api.CALL_KEY, "inner")
-        .withColumn("v", F.try_parse_json(F.col("body")))
-    )
+    classified = materialize(api.classify_calls(raw), os.path.join(root, "calls"))
     run_together(
         {
-            "records": lambda: api.landed_records(usable_with_body)
+            "records": lambda: api.landed_records(classified)
             .hint("rebalance", "function")
             .write.partitionBy("function")
             .parquet(os.path.join(root, "records")),
@@ -412,7 +426,7 @@ def write_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     lines = run_together(
         {
-            name: (lambda n=name: materialize(csv.write_summary_file(summaries[n](), n, root), os.path.join(root, "_lines", n)))
+            name: (lambda n=name: materialize(csv.write_summary_file(materialize(summaries[n](), os.path.join(root, "_summaries", n)), n, root), os.path.join(root, "_lines", n)))
             for name in summaries
         }
     )
@@ -425,6 +439,50 @@ def landed_export(spark: SparkSession, tables_dir: str) -> CourseExport:
     return CourseExport(LandedTables(CourseTables(spark, tables_dir).api_responses), job_salt(spark), job_tz(spark))
 
 
+# Calls without which a course cannot be exported at all, or only with wrong rows.
+NEEDED_CALLS = (
+    "core_course_get_contents",
+    "core_enrol_get_enrolled_users",
+    "mod_quiz_get_quizzes_by_courses",
+    "mod_assign_get_assignments",
+    "mod_assign_get_grades",
+    "mod_assign_get_submissions",
+)
+
+
+def export_landed_courses(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Facts of the selected activities of courses known only through landed calls, one row per fact row.
+
+    Writes the five fact tables and the failed calls with their messages (their
+    parameters hold user ids and stay out).  ``strict`` raises if a needed call failed.
+    """
+    tables = CourseTables(spark, tables_dir)
+    landed = LandedTables(tables.api_responses, tables.read("landed_selections"))
+    export = CourseExport(landed, job_salt(spark), job_tz(spark))
+    root = new_run_dir(spark, "landed_courses")
+    failed = materialize(api.failed_calls(landed.calls).drop("params"), os.path.join(root, "failed_calls"))
+    if strict:
+        first = failed.where(F.col("function").isin(*NEEDED_CALLS)).orderBy("course_id", "seq").first()
+        if first:
+            raise RuntimeError(f"{first.function} failed for course {first.course_id}: {first.message or first.status}")
+    facts = _stored_facts(spark, export, root)
+    record = {"quiz": "attemptid", "assign": "submissionid", "h5pactivity": "attemptid", "forum": "postid", "data": "entryid"}
+    parts = [
+        facts[kind].select(
+            "course_id",
+            F.lit(kind).alias("kind"),
+            "cmid",
+            F.col(record[kind]).alias("record_id"),
+            "anon_user",
+            F.col(R.EVENT_TIME[kind]).alias("event_unix"),
+            (F.col("score_pct") if kind in ("quiz", "h5pactivity") else F.lit(None).cast("double")).alias("score_pct"),
+            (F.col("grade") if kind == "assign" else F.lit(None).cast("string")).alias("grade"),
+        )
+        for kind in KINDS
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def landed_course_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All five analyses for the courses known only through landed calls (every activity exported)."""
     export = landed_export(spark, tables_dir)
@@ -451,5 +509,5 @@ def landed_export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     export = landed_export(spark, tables_dir)
     counts = R.fact_counts(R.stacked_facts(export))
-    failures = failed_activity_calls(CourseTables(spark, tables_dir).api_responses, export.tables)
+    failures = failed_activity_calls(export.tables)
     return R.export_audit_with_failures(export.activities, counts, failures)

@@ -29,7 +29,7 @@ def post_nodes(post_log: DataFrame) -> DataFrame:
     )
 
 
-def thread_depth(post_log: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_depth(post_log: DataFrame) -> DataFrame:
     """``postid, discussionid, root, depth, orphan`` for every post.
 
     depth counts the links followed to the root; a post whose parent is neither
@@ -51,8 +51,7 @@ def thread_depth(post_log: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     state = start.checkpoint()
     pending = state.where(F.col("root").isNull()).count()
-    rounds = 0
-    while pending > 0 and rounds < max_rounds:
+    while pending > 0:
         target = state.select(
             F.col("postid").alias("next"),
             F.col("next").alias("t_next"),
@@ -71,7 +70,6 @@ def thread_depth(post_log: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         state = done.unionByName(moving).checkpoint()
         still = state.where(F.col("root").isNull()).count()
-        rounds += 1
         if still == pending:
             break
         pending = still

@@ -3,8 +3,7 @@
 Each summary is a single ``groupBy(course_id, cmid).agg(...)``: counts and sums
 aggregate partially on every partition before the shuffle; the exact median
 keeps one value->count map per activity (bounded by the distinct values, not
-the rows); the exact distinct-student count is planned by Spark as a
-two-level aggregate keyed by (activity, student).  Findings are ``when``
+the rows); distinct students are counted apart and joined by activity.  Findings are ``when``
 chains over the *rounded* numbers, as the reports show them.
 """
 
@@ -29,6 +28,16 @@ def percent(part: Column, whole: Column, places: int = 1) -> Column:
     return round_exact(F.try_divide(F.lit(100.0) * part.cast("double"), F.nullif(whole, F.lit(0)).cast("double")), places)
 
 
+def with_students(summary: DataFrame, facts: DataFrame) -> DataFrame:
+    """``summary`` plus ``unique_students`` of each activity.
+
+    Counted apart from the summary: together, Spark would keep the median's map of
+    values for every student of every activity.
+    """
+    students = facts.where(F.col("anon_user").isNotNull()).select(*KEY, "anon_user").distinct().groupBy(*KEY).agg(F.count("*").alias("n"))
+    return summary.join(students, KEY, "left").withColumn("unique_students", F.coalesce("n", F.lit(0))).drop("n")
+
+
 def quiz_summary(attempts: DataFrame) -> DataFrame:
     """Attempts, students, score mean/median, pass rate, mean minutes and three finding labels."""
     score, minutes = F.col("score_pct"), F.col("duration_minutes")
@@ -36,7 +45,6 @@ def quiz_summary(attempts: DataFrame) -> DataFrame:
     agg = attempts.groupBy(*KEY).agg(
         activity_name("quiz_name", "Unknown Quiz").alias("quiz_name"),
         F.count(F.lit(1)).alias("attempts"),
-        F.count_distinct("anon_user").alias("unique_students"),
         F.count(score).alias("scored"),
         F.count_if(score >= PASS_MARK).alias("passed"),
         exact_mean(score, 3).alias("mean_raw"),
@@ -45,6 +53,7 @@ def quiz_summary(attempts: DataFrame) -> DataFrame:
         F.count_if(both).alias("pairs"),
         F.try_divide(F.regr_sxy(score, minutes), F.sqrt(F.regr_sxx(score, minutes) * F.regr_syy(score, minutes))).alias("r_raw"),
     )
+    agg = with_students(agg, attempts)
     rate = F.col("pass_rate_pct")
     m = round_half_even(F.col("mean_raw"), 1)
     r = round_exact(F.col("r_raw"), 2)
@@ -59,6 +68,7 @@ def quiz_summary(attempts: DataFrame) -> DataFrame:
         percent(F.col("passed"), F.col("scored")).alias("pass_rate_pct"),
         round_half_even(F.col("minutes_raw"), 2).alias("mean_duration_min"),
         m.alias("m"),
+        round_half_even(F.col("median_raw"), 1).alias("median_short"),
         r.alias("r"),
         "pairs",
         "scored",
@@ -85,6 +95,9 @@ def quiz_summary(attempts: DataFrame) -> DataFrame:
         .alias("time_label"),
         "scored",
         "passed",
+        F.col("m").alias("mean_short"),
+        "median_short",
+        "r",
     )
 
 
@@ -114,13 +127,13 @@ def assignment_summary(submissions: DataFrame) -> DataFrame:
     agg = submissions.groupBy(*KEY).agg(
         activity_name("assign_name", "Unknown Assignment").alias("assign_name"),
         F.count(F.lit(1)).alias("submissions"),
-        F.count_distinct("anon_user").alias("unique_students"),
         F.try_divide(F.sum(graded_dec).cast("double"), F.count(graded_dec).cast("double")).alias("mean_raw"),
         F.median(graded).alias("median_raw"),
         F.count(graded).alias("graded"),
         F.count_if(valid & (submitted <= due)).alias("n_ontime"),
         F.count_if(valid & (submitted > due)).alias("n_late"),
     )
+    agg = with_students(agg, submissions)
     mean_grade, median_grade = F.col("mean_grade"), F.col("median_grade")
     has_grades = F.col("graded") > 0
     return agg.select(

@@ -172,7 +172,7 @@ class CourseExport:
             .join(enrolled, ["course_id", "userid"], "left_semi")
             .join(settings, ["course_id", "quizid"], "left")
         )
-        duration = F.col("timefinish") - F.col("timestart")
+        duration = F.try_subtract("timefinish", "timestart")
         return joined.select(
             "course_id",
             "cmid",
@@ -281,7 +281,7 @@ class CourseExport:
             local_time(finished, self.tz).alias("timefinish"),
             started.alias("started_unix"),
             finished.alias("finished_unix"),
-            (finished - started).alias("duration_seconds"),
+            F.try_subtract(finished, started).alias("duration_seconds"),
             "score",
             "maxscore",
             score_percent(F.col("score"), F.col("maxscore")).alias("score_pct"),

@@ -4,21 +4,18 @@ Each ``<name>.sql`` file sits beside the code of the query it checks.  A file
 starting with ``-- uses shared`` continues the common CTEs of ``_shared.sql``
 (selection, dimensions and the five fact tables).  Tables
 are referenced by their names (registered as views); the pseudonymisation
-salt appears as ``{salt}`` and is filled in with the salt the jobs use by
-default.
+salt appears as ``{salt}`` and is filled in with the salt the jobs use.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-from coursepulse.session import DEVELOPMENT_SALT
-
 PACKAGE = Path(__file__).resolve().parent
 SHARED = "_shared.sql"
 
 
-def result_queries(salt: str = DEVELOPMENT_SALT) -> dict[str, str]:
+def result_queries(salt: str) -> dict[str, str]:
     """Query name -> DuckDB SQL."""
     shared = (PACKAGE / SHARED).read_text()
     out = {}

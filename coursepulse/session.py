@@ -3,8 +3,9 @@
 Jobs read their parameters from the Spark session so that the same code runs
 from a notebook, a scheduler or a test:
 
-* ``coursepulse.salt`` -- pseudonymisation salt.  Keep it secret; the same salt
-  links a student across all tables.
+* ``coursepulse.salt`` -- pseudonymisation salt, required (or in the environment
+  as ``COURSEPULSE_SALT``).  Keep it secret; the same salt links a student across
+  all tables.
 * ``coursepulse.tz`` -- time zone of the display-time columns (default UTC).
 * ``coursepulse.output.dir`` -- shared folder where jobs write files and tables.
   When unset, jobs write under ``spark.checkpoint.dir``.
@@ -21,10 +22,8 @@ from pyspark.sql import SparkSession
 SALT_KEY = "coursepulse.salt"
 TZ_KEY = "coursepulse.tz"
 OUTPUT_KEY = "coursepulse.output.dir"
+SALT_VARIABLE = "COURSEPULSE_SALT"
 
-# Salt used when the session names none: the LMS exporter's development
-# default, so pseudonyms line up with files it wrote without a configured salt.
-DEVELOPMENT_SALT = "default_salt"
 DEFAULT_TZ = "UTC"
 
 
@@ -47,7 +46,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def job_salt(spark: SparkSession) -> str:
-    return spark.conf.get(SALT_KEY, DEVELOPMENT_SALT) or DEVELOPMENT_SALT
+    """The session's salt, else that of the environment; there is no default, as anyone could undo it."""
+    salt = spark.conf.get(SALT_KEY, None) or os.environ.get(SALT_VARIABLE)
+    if not salt:
+        raise ValueError(f"set {SALT_KEY} or {SALT_VARIABLE} to a secret salt")
+    return salt
 
 
 def job_tz(spark: SparkSession) -> str:

@@ -1,8 +1,8 @@
 """Landed web-service calls: validation, unwrapping and flattening into dimensions.
 
 A landed call is one row ``(course_id, function, params, seq, body, error,
-attempts, landed_at)``.  Bodies are parsed once per row with
-``try_parse_json`` into a VARIANT; every later step reads typed fields from it
+attempts, landed_at)``.  Bodies are parsed once per row into VARIANT records;
+every later step reads typed fields from it
 with ``try_variant_get``, so malformed or oddly typed values become NULL
 instead of failing the job.  Array elements become rows with ``posexplode``,
 keeping their position for "last occurrence wins" rules.
@@ -92,6 +92,38 @@ def record_array(function: Column, body: Column) -> Column:
     return branch
 
 
+def parsed_body(body: Column) -> Column:
+    """The body as a VARIANT if it is exactly one JSON value, else NULL.
+
+    The parser stops after the first value, so the body is read as the only element
+    of an array: text after it, or a second value, makes that array invalid or longer.
+    """
+    return F.when(F.size(_as_array(_wrapped(body), "$")) == 1, _field(_wrapped(body), "$[0]"))
+
+
+def _wrapped(body: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+
+
+def _large_body(body: Column) -> Column:
+    """A valid body that is too large for one VARIANT (128 MiB), as its fields in text form; else NULL.
+
+    ``items`` is the body itself if it is an array; the other fields are those of an object.
+    """
+    fields = ", ".join(f"{key} array<string>" for key in dict.fromkeys(RECORD_KEYS.values()))
+    valid = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
+    bare = F.when(body.rlike(r"^\s*\["), F.from_json(body, "array<string>"))
+    rest = F.from_json(F.when(bare.isNull(), body), f"exception string, message string, {fields}")
+    return F.when(valid, F.struct(bare.alias("items"), rest.alias("object")))
+
+
+def _large_records(function: Column, large: Column) -> Column:
+    branch = F.lit(None).cast("array<string>")
+    for name, key in RECORD_KEYS.items():
+        branch = F.when(function == name, large["object"][key]).otherwise(branch)
+    return branch
+
+
 def distinct_calls(responses: DataFrame) -> DataFrame:
     """One row per ``(course_id, function, seq)``: a call landed twice counts once."""
     return responses.dropDuplicates(CALL_KEY)
@@ -100,35 +132,37 @@ def distinct_calls(responses: DataFrame) -> DataFrame:
 def classify_calls(responses: DataFrame) -> DataFrame:
     """Validate every distinct call: ``ok``, ``transport_error``, ``invalid_json`` or ``api_exception``.
 
-    Keeps the parsed body (``v``) and ``params`` for later steps.
+    ``items`` holds the records of usable calls, parsed one by one, for later steps:
+    a bare-array body is its own record array (except for endpoints read only from
+    their wrapping object); an object body holds it under the endpoint's key.
     """
-    calls = distinct_calls(responses).withColumn("v", F.try_parse_json(F.col("body")))
-    v = F.col("v")
-    is_array = _as_array(v, "$").isNotNull()
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    raised = is_object & truthy(_field(v, "$.exception"))
+    # A repeated key is valid JSON; the last value counts.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    calls = distinct_calls(responses).withColumn("v", parsed_body(F.col("body")))
+    calls = calls.withColumn("large", F.when(F.col("v").isNull(), _large_body(F.col("body"))))
+    v, fn, large = F.col("v"), F.col("function"), F.col("large")
+    raised = F.schema_of_variant(v).startswith("OBJECT") & truthy(_field(v, "$.exception"))
+    large_raised = ~F.coalesce(large["object"]["exception"], F.lit("")).isin("", "false", "0", "[]", "{}")
     status = (
         F.when(F.col("error").isNotNull(), "transport_error")
-        .when(v.isNull(), "invalid_json")
-        .when(raised, "api_exception")
+        .when(v.isNull() & large.isNull(), "invalid_json")
+        .when(raised | (large.isNotNull() & large_raised), "api_exception")
         .otherwise("ok")
     )
     message = (
         F.when(F.col("error").isNotNull(), F.col("error"))
         .when(v.isNotNull() & raised, json_text(_field(v, "$.message")))
+        .when(large.isNotNull() & large_raised, large["object"]["message"])
     )
-    records = F.when(is_array, F.size(_as_array(v, "$"))).otherwise(
-        F.coalesce(F.size(record_array(F.col("function"), v)), F.lit(0))
+    parsed = lambda texts: F.transform(texts, lambda t: F.try_parse_json(t))
+    bare = F.when(v.isNotNull(), _as_array(v, "$")).otherwise(parsed(large["items"]))
+    keyed = F.when(v.isNotNull(), record_array(fn, v)).otherwise(parsed(_large_records(fn, large)))
+    return (
+        calls.select(*CALL_KEY, "params", "attempts", "landed_at", status.alias("status"), message.alias("message"), bare.alias("bare"), keyed.alias("keyed"))
+        .withColumn("records", F.when(F.col("status") == "ok", F.coalesce(F.size("bare"), F.size("keyed"), F.lit(0))).cast("long"))
+        .withColumn("items", F.when(F.col("status") == "ok", F.when(F.col("bare").isNull(), F.col("keyed")).when(~fn.isin(*WRAPPED_ONLY), F.col("bare"))))
+        .drop("bare", "keyed")
     )
-    return calls.select(
-        *CALL_KEY,
-        "params",
-        "attempts",
-        "landed_at",
-        "v",
-        status.alias("status"),
-        message.alias("message"),
-    ).withColumn("records", F.when(F.col("status") == "ok", records).cast("long"))
 
 
 def ingest_report(classified: DataFrame) -> DataFrame:
@@ -140,15 +174,8 @@ def usable_calls(responses: DataFrame) -> DataFrame:
 
 
 def unwrap_records(calls: DataFrame) -> DataFrame:
-    """One row per record of every usable call, with its 0-based position.
-
-    A bare-array body is its own record array (except for endpoints read only
-    from their wrapping object); an object body holds it under the endpoint's key.
-    """
-    v, fn = F.col("v"), F.col("function")
-    bare = _as_array(v, "$")
-    records = F.when(bare.isNotNull(), F.when(~fn.isin(*WRAPPED_ONLY), bare)).otherwise(record_array(fn, v))
-    return calls.select(*CALL_KEY, "params", F.posexplode(records).alias("pos", "record"))
+    """One row per record of every usable call, with its 0-based position."""
+    return calls.select(*CALL_KEY, "params", "landed_at", F.posexplode("items").alias("pos", "record"))
 
 
 def unwrap_report(records: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursepulse.session import new_run_dir
 from coursepulse.sources import api
 from coursepulse.sources.tables import KINDS
 
@@ -41,11 +42,8 @@ def _int(v: Column, path: str) -> Column:
 
 
 def _order(*cols: str) -> Column:
-    """A long ordering key from call order and array positions (each position below 2^20)."""
-    key = F.col(cols[0]).cast("long")
-    for c in cols[1:]:
-        key = key * F.lit(1 << 20) + F.col(c).cast("long")
-    return key
+    """An ordering key from call order and array positions, compared left to right."""
+    return F.array(*[F.col(c).cast("long") for c in cols])
 
 
 def read_responses(spark: SparkSession, path: str, function: str | None = None) -> DataFrame:
@@ -54,23 +52,25 @@ def read_responses(spark: SparkSession, path: str, function: str | None = None)
     return calls if function is None else calls.where(F.col("function") == function)
 
 
-def records_of(calls: DataFrame, function: str) -> DataFrame:
-    """``course_id, seq, params, landed_at, pos, record`` of one endpoint's usable calls."""
-    usable = calls.where(F.col("function") == function)
-    return api.unwrap_records(usable).join(
-        usable.select(*api.CALL_KEY, "landed_at"), api.CALL_KEY, "inner"
-    )
-
-
 class LandedTables:
-    """The raw tables of the courses in a set of landed calls."""
+    """The raw tables of the courses in a set of landed calls.
 
-    def __init__(self, responses: DataFrame):
+    The calls are de-duplicated and parsed once and stored by endpoint; every table
+    reads only the endpoints it needs.
+    """
+
+    def __init__(self, responses: DataFrame, chosen: DataFrame | None = None):
+        """``chosen`` holds selection lists for the courses; without it, every activity is selected."""
         self.spark = responses.sparkSession
-        self.calls = api.usable_calls(responses)
+        self.chosen = chosen
+        path = new_run_dir(self.spark, "landed_calls")
+        classified = api.classify_calls(responses)
+        classified.write.partitionBy("function").parquet(path)
+        self.calls = self.spark.read.schema(classified.schema).parquet(path)
 
     def _records(self, function: str) -> DataFrame:
-        return records_of(self.calls, function)
+        """``course_id, seq, params, landed_at, pos, record`` of one endpoint's usable calls."""
+        return api.unwrap_records(self.calls.where(F.col("function") == function))
 
     @cached_property
     def course_modules(self) -> DataFrame:
@@ -92,7 +92,9 @@ class LandedTables:
 
     @cached_property
     def selections(self) -> DataFrame:
-        """Every module of the five kinds is selected: a full export of each course."""
+        """The given selection lists, else every module of the five kinds."""
+        if self.chosen is not None:
+            return self.chosen
         mods = self.course_modules.where(F.col("cmid").isNotNull() & (F.col("cmid") != 0))
         lists = mods.groupBy("course_id").agg(
             *[
@@ -180,7 +182,7 @@ class LandedTables:
             _get(r, "$.timestart", "bigint").alias("timestart"),
             _get(r, "$.timefinish", "bigint").alias("timefinish"),
             _get(r, "$.sumgrades", "double").alias("sumgrades"),
-            F.col("landed_at").alias("fetched_at"),
+            _order("seq", "pos").alias("fetched_at"),  # the later call holds the later state
         )
 
     def _per_assignment(self, function: str, inner: str) -> DataFrame:
@@ -302,13 +304,13 @@ ACTIVITY_CALLS = {
 }
 
 
-def failed_activity_calls(responses: DataFrame, tables: LandedTables) -> DataFrame:
+def failed_activity_calls(tables: LandedTables) -> DataFrame:
     """Failed calls per activity: ``course_id, kind, instance, failed_calls``.
 
     Discussion-post calls name a discussion, which is mapped to its forum
     through the usable discussion listings.
     """
-    classified = api.classify_calls(responses).where(F.col("status") != "ok")
+    classified = tables.calls.where(F.col("status") != "ok")
     direct = None
     for function, (kind, param) in ACTIVITY_CALLS.items():
         part = classified.where(F.col("function") == function).select(

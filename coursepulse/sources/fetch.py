@@ -6,8 +6,8 @@ The rows are spread over a capped number of partitions (the cap is the number
 of calls in flight against the server) and each task calls the service for its
 rows through a *transport* -- a function ``(function, params) -> body text``
 that raises on transport errors.  Each call is tried up to ``tries`` times,
-``pause_seconds`` apart; an answer whose JSON object carries a truthy
-``exception`` is retried too.  After the last try the answer is kept as it
+``pause_seconds`` apart; an answer that is no JSON or whose object carries a
+truthy ``exception`` is retried too.  After the last try the answer is kept as it
 is: an exception body as ``body``, a transport failure as ``error``.
 
 Spark may run a task twice (retries, speculation), so the caller must land
@@ -32,11 +32,12 @@ RESPONSE_SCHEMA = (
 )
 
 
-def _raised(body: str) -> bool:
+def _failed(body: str) -> bool:
+    """Whether an answer is no JSON (cut off, say) or names an exception."""
     try:
         data = json.loads(body)
     except ValueError:
-        return False
+        return True
     return isinstance(data, dict) and bool(data.get("exception"))
 
 
@@ -46,7 +47,7 @@ def call_with_retries(transport: Transport, function: str, params: dict, tries:
     for attempt in range(1, tries + 1):
         try:
             body, error = transport(function, params), None
-            if not _raised(body):
+            if not _failed(body):
                 return body, None, attempt
         except Exception as exc:
             body, error = None, f"{type(exc).__name__}: {exc}"

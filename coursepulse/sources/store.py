@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from coursepulse.operators.lookup import keep_last
 from coursepulse.session import checkpoint_dir
+from coursepulse.sources.tables import read_if_there
 
 ACTIVITY = ["course_id", "cmid"]
 MANIFEST_SCHEMA = T.StructType(
@@ -51,17 +52,9 @@ class FactStore:
         self.facts_path = os.path.join(path, "facts")
         self.manifest_path = os.path.join(path, "manifest")
 
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.schema(MANIFEST_SCHEMA).parquet(path).limit(0).collect()
-            return True
-        except Exception:
-            return False
-
     def manifest(self) -> DataFrame:
-        if not self._exists(self.manifest_path):
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
+        stored = read_if_there(self.spark, self.manifest_path, MANIFEST_SCHEMA)
+        return self.spark.createDataFrame([], MANIFEST_SCHEMA) if stored is None else stored
 
     def current(self) -> DataFrame:
         """The write each activity currently shows."""
@@ -106,7 +99,7 @@ class FactStore:
 
     def read(self) -> DataFrame:
         """Current rows of every activity in the store."""
-        if not self._exists(self.manifest_path):
+        if read_if_there(self.spark, self.manifest_path, MANIFEST_SCHEMA) is None:
             return self.spark.createDataFrame([], self.schema)
         visible = self.current().where(F.col("rows") > 0).select(*ACTIVITY, "write_id")
         return self._facts().join(visible, [*ACTIVITY, "write_id"], "left_semi").select(*self.schema.fieldNames())

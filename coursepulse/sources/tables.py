@@ -6,11 +6,12 @@ and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # The raw tables the jobs read.
 RAW_TABLES = (
@@ -32,12 +33,15 @@ RAW_TABLES = (
 KINDS = ("quiz", "assign", "h5pactivity", "forum", "data")
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    plain = os.path.join(tables_dir, name)
-    with_suffix = plain + ".parquet"
-    if os.path.exists(with_suffix) or not os.path.exists(plain):
-        return with_suffix
-    return plain
+def read_if_there(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such path; any other trouble is raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 class CourseTables:
@@ -48,7 +52,10 @@ class CourseTables:
         self.tables_dir = tables_dir
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.tables_dir, name))
+        """The table stored as ``<name>.parquet`` or, where there is none, as ``<name>``."""
+        path = f"{self.tables_dir.rstrip('/')}/{name}"
+        table = read_if_there(self.spark, path + ".parquet")
+        return self.spark.read.parquet(path) if table is None else table
 
     @cached_property
     def selections(self) -> DataFrame:

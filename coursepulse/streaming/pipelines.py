@@ -26,6 +26,7 @@ from coursepulse.operators.lookup import keep_last
 from coursepulse.plans.analyses import quiz_summary
 from coursepulse.plans.exports import CourseExport
 from coursepulse.sources import api
+from coursepulse.sources.tables import read_if_there
 
 ATTEMPT_COLUMNS = ["course_id", "quizid", "userid", "attemptid", "attempt", "state", "timestart", "timefinish", "sumgrades", "fetched_at"]
 SUMMARY_COLUMNS = [
@@ -50,10 +51,8 @@ def _write_updates(df: DataFrame, table: str, batch_id: int, partition_by: list[
 def _updates(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     path = os.path.join(table, "updates")
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], full)
+    stored = read_if_there(spark, path, full)
+    return spark.createDataFrame([], full) if stored is None else stored
 
 
 def _start(stream: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
