@@ -12,6 +12,7 @@ and ``coursepulse.output.dir``.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -47,6 +48,7 @@ FILE_ORDER = {
 }
 
 
+log = logging.getLogger(__name__)
 T_ = TypeVar("T_")
 
 # Independent Spark jobs submitted at once from driver threads; the scheduler
@@ -136,14 +138,14 @@ def export_database_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _export_to_store(spark, tables_dir, "data", "database_entries")
 
 
-def _stored_facts(spark: SparkSession, export: CourseExport, root: str) -> dict[str, DataFrame]:
-    """All five fact tables written once under ``root`` (one salt), partitioned by course, and read back.
+def _stored_facts(spark: SparkSession, export: CourseExport, root: str, kinds: tuple[str, ...] = KINDS) -> dict[str, DataFrame]:
+    """The fact tables of ``kinds`` written once under ``root`` (one salt), partitioned by course, and read back.
 
     A whole-run store is partitioned by course: per-activity folders would
     multiply small files across every activity of every course.
     """
     return run_together(
-        {kind: (lambda k=kind: materialize(export.facts(k), os.path.join(root, "facts", k), ["course_id"])) for kind in KINDS}
+        {kind: (lambda k=kind: materialize(export.facts(k), os.path.join(root, "facts", k), ["course_id"])) for kind in kinds}
     )
 
 
@@ -154,13 +156,29 @@ def export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_course_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export all five kinds for every course, write the per-activity audit, report per course and kind."""
+    """Export all five kinds for every course, write the per-activity audit, report per course and kind.
+
+    A kind whose data cannot be exported is logged and marked ``failed`` in the audit,
+    with no rows; the others are exported all the same.  Raises if every kind fails.
+    """
     export = course_export(spark, tables_dir)
     root = new_run_dir(spark, "course_export")
-    facts = _stored_facts(spark, export, root)
+
+    def attempt(kind: str) -> DataFrame | Exception:
+        try:
+            return _stored_facts(spark, export, root, (kind,))[kind]
+        except Exception as error:
+            log.error("export of kind %s failed: %s", kind, error)
+            return error
+
+    results = run_together({kind: (lambda k=kind: attempt(k)) for kind in KINDS})
+    facts = {kind: table for kind, table in results.items() if not isinstance(table, Exception)}
+    if not facts:
+        raise results[KINDS[0]]
     counts = R.fact_counts(R.stacked_facts(export, facts))
-    audit = materialize(R.export_audit(export.selection, export.modules, counts), os.path.join(root, "audit"))
-    return R.export_report(audit)
+    failed = F.col("kind").isin([kind for kind in KINDS if kind not in facts]) & (F.col("status") == "empty")
+    audit = R.export_audit(export.selection, export.modules, counts).withColumn("status", F.when(failed, "failed").otherwise(F.col("status")))
+    return R.export_report(materialize(audit, os.path.join(root, "audit")))
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,9 +28,9 @@ EVENT_TIME = {
 
 
 def stacked_facts(export: CourseExport, facts: dict[str, DataFrame] | None = None) -> DataFrame:
-    """All five fact tables as one long table with the columns the reports need."""
+    """The fact tables (all five, or those given) as one long table with the columns the reports need."""
     parts = []
-    for kind in KINDS:
+    for kind in KINDS if facts is None else facts:
         df = export.facts(kind) if facts is None else facts[kind]
         cols = df.columns
         parts.append(

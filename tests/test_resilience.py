@@ -58,6 +58,20 @@ def test_an_impossible_time_spoils_only_itself(spark, raw):
     assert {r.kind for r in jobs.run_course_export(spark, folder).collect()} >= {"forum"}
 
 
+def test_an_unreadable_table_costs_only_its_kind(spark, raw):
+    raw.add("selections", course_id=1, forum="5", data="6")
+    raw.add("course_modules", course_id=1, section=1, seq=1, cmid=5, modname="forum", instance=1, name="F")
+    raw.add("course_modules", course_id=1, section=1, seq=2, cmid=6, modname="data", instance=1, name="D")
+    for kind in ("forum", "data"):
+        raw.add("activity_settings", course_id=1, kind=kind, seq=0, instance=1, name=kind)
+    raw.add("data_entries", course_id=1, databaseid=1, entryid=1, userid=7, timecreated=5, approved=1)
+    folder = raw.write()
+    with open(f"{folder}/forum_post_log.parquet/part-broken.parquet", "w") as part:
+        part.write("deliberately no Parquet file, made up for this test")
+    report = {r.kind: (r.selected, r.exported, r.rows) for r in jobs.run_course_export(spark, folder).collect()}
+    assert report == {"forum": (1, 0, 0), "data": (1, 1, 1)}
+
+
 def test_requests_cover_each_kind_once(spark, raw):
     raw.add("selections", course_id=1, quiz="1", assign="2", h5pactivity="3", forum="4", data="5")
     raw.add("selections", course_id=2, quiz="x,-1")
