@@ -5,6 +5,7 @@ its count, to the part of the count table that the n-gram's hash belongs to.  Th
 parts add up the counts of all blocks and send the totals back to the blocks that
 asked, where they are joined to the documents' n-grams and summed per document.  An
 n-gram found everywhere still costs one entry a block, so no part of the table is hot.
+Parts are ranges of the hash, so a block's ordered n-grams split into them in one pass.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.llm.tables import stored
+
 ORDER = 2
 BACKOFF = 0.4
 BLOCK_CHARS = 16_000_000  # characters of text in a block, about
@@ -39,6 +42,13 @@ def _table(texts, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     return [np.unique(np.concatenate([g[n] for g in per_text]), return_counts=True) for n in range(order)]
 
 
+def _runs(grams: np.ndarray, parts: int) -> list[tuple[int, slice]]:
+    """The parts of the count table that ordered n-grams belong to, each with its run of them."""
+    part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    own, starts = np.unique(part, return_index=True)
+    return [(int(p), slice(a, b)) for p, a, b in zip(own, starts, [*starts[1:], len(grams)])]
+
+
 def document_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``doc_id, n_words, log_score`` per row of ``docs`` (``doc_id, text``; other columns are ignored).
 
@@ -51,18 +61,16 @@ def document_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     are separate documents.
     """
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + chars // block_chars
-    laid = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int").alias("block"))
-    laid = laid.repartition(blocks, "block")
-    parts = blocks
+    parts = blocks = 1 + chars // block_chars
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"))
+    laid = laid.repartition(tasks, "block")
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
-        tables = _table(rows["text"], order)
-        asked = []
-        for part in range(parts):
-            for n, (grams, counts) in enumerate(tables):
-                own = grams % np.uint64(parts) == part
-                asked.append((int(rows["block"].iloc[0]), part, n, grams[own].tobytes(), counts[own].astype(np.uint32).tobytes()))
+        block, asked = int(rows["block"].iloc[0]), []
+        for n, (grams, counts) in enumerate(_table(rows["text"], order)):
+            counts = counts.astype(np.uint32)
+            asked += [(block, part, n, grams[run].tobytes(), counts[run].tobytes()) for part, run in _runs(grams, parts)]
         return pd.DataFrame(asked, columns=["block", "part", "n", "grams", "counts"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
@@ -73,34 +81,35 @@ def document_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
             totals = np.zeros(len(distinct), np.int64)
             np.add.at(totals, place, np.concatenate([np.frombuffer(c, np.uint32) for c in own["counts"]]))
             ends = np.cumsum([len(a) for a in asked])[:-1]
-            for block, part in zip(own["block"], np.split(totals[place], ends)):
-                answers.append((block, int(own["part"].iloc[0]), n, part.tobytes(), int(totals.sum())))
-        return pd.DataFrame(answers, columns=["block", "part", "n", "totals", "all"])
+            answers += [(block, part, n, t.tobytes()) for block, part, t in zip(own["block"], own["part"], np.split(totals[place], ends))]
+        return pd.DataFrame(answers, columns=["block", "part", "n", "totals"])
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         texts = [_grams(t, order) for t in rows["text"]]
-        everything, per_level = int(answers["all"][answers["n"] == 0].sum()), []
+        answers, per_level = answers.sort_values("part"), []
         for n in range(order):
-            grams, place = np.unique(np.concatenate([t[n] for t in texts]), return_inverse=True)
-            total, part_of = np.zeros(len(grams), np.int64), grams % np.uint64(parts)
-            for part, got in zip(answers["part"][answers["n"] == n], answers["totals"][answers["n"] == n]):
-                total[part_of == part] = np.frombuffer(got, np.int64)
-            places = np.split(place.astype(np.int32), np.cumsum([len(t[n]) for t in texts])[:-1])
-            per_level.append((total, places))
+            place = np.unique(np.concatenate([t[n] for t in texts]), return_inverse=True)[1]
+            total = np.frombuffer(b"".join(answers["totals"][answers["n"] == n]), np.int64)  # in the n-grams' order
+            per_level.append((total, np.split(place.astype(np.int32), np.cumsum([len(t[n]) for t in texts])[:-1])))
         scored = []
         for i, (doc_id, text) in enumerate(zip(rows["doc_id"], texts)):
-            others = [everything - len(text[0])]  # words outside this document, then each n-gram's count there
+            others = []  # for each length, how often the document's n-grams occur in other documents
             for total, places in per_level:
                 distinct, place, counts = np.unique(places[i], return_inverse=True, return_counts=True)
                 others.append((total[distinct] - counts)[place])
-            value = backoff ** (order - 1) * np.maximum(others[1], 0.5) / max(others[0], 1)
-            for n in range(2, order + 1):
+            value, alone = backoff ** (order - 1) * np.maximum(others[0], 0.5), np.ones(len(text[0]), bool)
+            for n in range(1, order):
                 seen = others[n] > 0
-                value[n - 1 :][seen] = backoff ** (order - n) * others[n][seen] / others[n - 1][:-1][seen]
-            scored.append((doc_id, len(text[0]), float(np.log(value).sum())))
-        return pd.DataFrame(scored, columns=["doc_id", "n_words", "log_score"])
-
-    asked = laid.groupBy("block").applyInPandas(ask, "block int, part int, n int, grams binary, counts binary")
-    totals = asked.groupBy("part").applyInPandas(add_up, "block int, part int, n int, totals binary, all long")
-    result = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, log_score double"
-    return laid.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(score, result)
+                value[n:][seen] = backoff ** (order - 1 - n) * others[n][seen] / others[n - 1][:-1][seen]
+                alone[n:][seen] = False
+            scored.append((doc_id, len(text[0]), float(np.log(value).sum()), int(alone.sum())))
+        return pd.DataFrame(scored, columns=["doc_id", "n_words", "log_count", "alone"])
+
+    asked = laid.groupBy("block").applyInPandas(ask, "block long, part long, n int, grams binary, counts binary")
+    totals = asked.groupBy("part").applyInPandas(add_up, "block long, part long, n int, totals binary")
+    result = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, log_count double, alone long"
+    scored = stored(laid.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(score, result), "language-scores")
+    # Words scored alone are relative to all words of the other documents.
+    everything = scored.agg(F.sum("n_words")).first()[0] or 0
+    elsewhere = F.greatest(F.lit(everything) - F.col("n_words"), F.lit(1))
+    return scored.select("doc_id", "n_words", (F.col("log_count") - F.col("alone") * F.log(elsewhere)).alias("log_score"))
