@@ -20,7 +20,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 TOTAL_SHARE = 1.5  # words of the mix for each word of the input
 MAX_COPIES = 2.0  # a source gives at most this many times its words
 SEED = 17
-LANES = 16  # parts of a size class; a class holding most of a source still spreads over tasks
+LANES = 16  # least parts of a size class; a class holding most of a source still spreads over tasks
+LANE_ROWS = 1 << 20  # there is a part more for each so many documents, so none outgrows a task
 
 
 def word_count(text: Column) -> Column:
@@ -62,11 +63,12 @@ def with_copies(docs: DataFrame, seed: int = SEED, **mix) -> DataFrame:
     give nothing.  ``mix`` goes to ``source_targets``.
     """
     size = F.coalesce("size", F.lit(0))
+    lanes = LANES + docs.count() // LANE_ROWS
     laid = docs.withColumns(
         {
             "_size": size,
             "_class": F.floor(8 * F.log2(size + F.lit(1.0))).cast("int"),
-            "_lane": F.pmod(F.xxhash64("doc_id"), F.lit(LANES)).cast("int"),
+            "_lane": F.pmod(F.xxhash64("doc_id"), F.lit(lanes)).cast("int"),
         }
     )
     counts = stored(
