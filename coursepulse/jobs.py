@@ -433,6 +433,47 @@ def read_activity_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv.read_quiz_files(spark, root)
 
 
+# The column that names an activity in each kind's files, and the name of one that has none.
+FILE_NAMES = {
+    "quiz": ("quiz_name", "Unknown Quiz"),
+    "assign": ("assign_name", "Unknown Assignment"),
+    "h5pactivity": ("h5p_name", "Unknown H5P"),
+    "forum": ("forum_name", None),
+    "data": ("database_name", "Unknown Database"),
+}
+
+
+def analyse_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Analyse a folder of per-activity CSV files whose columns may differ; one row per file with data.
+
+    ``students`` is NULL where a file has no ``anon_user`` column, and so are a forum's
+    headline and label, which count users.  The folder itself is only read.
+    """
+    root = new_run_dir(spark, "csv_folder")
+    files = run_together({k: (lambda k=k: materialize(csv.read_files_by_header(spark, folder, k), os.path.join(root, k))) for k in KINDS})
+    counted = []
+    for kind, (name, unknown) in FILE_NAMES.items():
+        has_users = F.max(F.array_contains("header", "anon_user"))
+        counted.append(
+            files[kind].groupBy("course_id", "cmid").agg(
+                F.coalesce(F.min(F.nullif(F.col(name), F.lit(""))), F.lit(unknown)).alias("name"),
+                F.count("*").alias("rows"),
+                F.when(has_users, F.count_distinct("anon_user")).alias("students"),
+                (has_users | F.lit(kind != "forum")).alias("judged"),
+            ).withColumn("kind", F.lit(kind))
+        )
+    overview = A.course_analysis(
+        A.quiz_summary(files["quiz"]),
+        A.assignment_summary(files["assign"]),
+        A.h5p_summary(files["h5pactivity"]),
+        A.forum_summary(files["forum"]),
+        A.database_summary(files["data"]),
+    ).select("kind", F.col("course_id").alias("_course"), F.col("cmid").alias("_cmid"), "headline_pct", "label")
+    same = (F.col("f.kind") == F.col("o.kind")) & F.col("course_id").eqNullSafe(F.col("_course")) & F.col("cmid").eqNullSafe(F.col("_cmid")) & F.col("judged")
+    joined = reduce(DataFrame.unionByName, counted).alias("f").join(overview.alias("o"), same, "left")
+    return joined.select("f.kind", "course_id", "cmid", "name", "rows", "students", "headline_pct", "label")
+
+
 def write_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quiz, assignment and posts-per-user summary files per course; one row per data line."""
     export = course_export(spark, tables_dir)

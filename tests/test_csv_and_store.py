@@ -121,3 +121,33 @@ def test_files_land_under_a_file_uri_root(spark):
     csv.write_activity_files(facts, "quiz", "file:" + root, ["attemptid"]).count()
     assert os.path.exists(os.path.join(root, "1", "quiz_10.csv"))
     assert [r.attemptid for r in csv.read_quiz_files(spark, "file:" + root).collect()] == [1]
+
+
+def test_every_file_is_read_by_its_own_header(spark):
+    from coursepulse import jobs
+
+    root = tempfile.mkdtemp(prefix="csv-mixed-")
+    # Made-up quiz files: other column orders, a column missing, no byte-order mark, a quoted line break.
+    files = {
+        "quiz_1.csv": '\ufeffcourse_id,quiz_name,anon_user,score_pct\n7,"A, one",u_1,80\n7,"A, one",u_1,20.0\n',
+        "quiz_2.csv": 'score_pct,anon_user,quiz_name,course_id\n90,u_2,"B\ntwo",7\n',
+        "quiz_3.csv": "quiz_name,extra,course_id,score_pct\n,x,7,10\n",
+        "forum_4_posts.csv": "course_id,forum_name,postid\n7,Talk,1\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(root, name), "w", encoding="utf-8") as file:
+            file.write(text)
+    rows = csv.read_activity_files(spark, root, "quiz").select("cmid", "course_id", "quiz_name", "anon_user", "score_pct", "state").collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        (1, 7, "A, one", "u_1", 20.0, None),
+        (1, 7, "A, one", "u_1", 80.0, None),
+        (2, 7, "B\ntwo", "u_2", 90.0, None),
+        (3, 7, None, None, 10.0, None),
+    ]
+    found = {r.cmid: (r.kind, r.name, r.rows, r.students, r.headline_pct) for r in jobs.analyse_csv_folder(spark, root).collect()}
+    assert found == {
+        1: ("quiz", "A, one", 2, 1, 50.0),
+        2: ("quiz", "B\ntwo", 1, 1, 100.0),
+        3: ("quiz", "Unknown Quiz", 1, None, 0.0),
+        4: ("forum", "Talk", 1, None, None),
+    }
