@@ -21,17 +21,19 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from coursepulse.functions import pseudonymise
 from coursepulse.operators import catalog
 from coursepulse.operators.threads import thread_depth, thread_sizes
 from coursepulse.plans import analyses as A
 from coursepulse.plans import charts as C
 from coursepulse.plans import findings
 from coursepulse.plans import reports as R
-from coursepulse.plans.exports import FACT_COLUMNS, CourseExport
+from coursepulse.plans.exports import FACT_COLUMNS, FACT_TYPES, CourseExport
 from coursepulse.plans.quarantine import bad_records
 from coursepulse.plans.requests import course_fetch_requests as fetch_requests
-from coursepulse.session import job_salt, job_tz, new_run_dir
+from coursepulse.session import job_salt, job_tz, new_run_dir, output_root
 from coursepulse.sources import api
 from coursepulse.sources.api_tables import LandedTables
 from coursepulse.sources import csv_files as csv
@@ -108,34 +110,38 @@ def latest_activity_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- exports
-def _export_to_store(spark: SparkSession, tables_dir: str, kind: str, job: str) -> DataFrame:
-    export = course_export(spark, tables_dir)
-    facts = export.facts(kind)
-    store = FactStore(spark, new_run_dir(spark, job), facts.schema)
+def fact_store(spark: SparkSession, kind: str, root: str | None = None) -> FactStore:
+    """The lasting store of one kind's facts, under ``root`` or else the shared output folder."""
+    return FactStore(spark, os.path.join(root or output_root(spark), "fact_stores", kind), StructType.fromDDL(FACT_TYPES[kind]))
+
+
+def store_facts(spark: SparkSession, export: CourseExport, kind: str, root: str | None = None) -> DataFrame:
+    """Export one kind into its store, replacing exactly the selected activities, and return their rows."""
+    store = fact_store(spark, kind, root)
     activities = export.selected(kind).select("course_id", "cmid")
-    store.write_activities(facts, activities, run_id="export")
-    return store.read().select(*FACT_COLUMNS[kind])
+    store.write_activities(export.facts(kind), activities, run_id="export")
+    return store.read(activities).select(*FACT_COLUMNS[kind])
 
 
 def export_quiz_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quiz attempt facts, stored partitioned by course and activity."""
-    return _export_to_store(spark, tables_dir, "quiz", "quiz_attempts")
+    return store_facts(spark, course_export(spark, tables_dir), "quiz")
 
 
 def export_assignment_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _export_to_store(spark, tables_dir, "assign", "assignment_submissions")
+    return store_facts(spark, course_export(spark, tables_dir), "assign")
 
 
 def export_h5p_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _export_to_store(spark, tables_dir, "h5pactivity", "h5p_attempts")
+    return store_facts(spark, course_export(spark, tables_dir), "h5pactivity")
 
 
 def export_forum_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _export_to_store(spark, tables_dir, "forum", "forum_posts")
+    return store_facts(spark, course_export(spark, tables_dir), "forum")
 
 
 def export_database_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _export_to_store(spark, tables_dir, "data", "database_entries")
+    return store_facts(spark, course_export(spark, tables_dir), "data")
 
 
 def _stored_facts(spark: SparkSession, export: CourseExport, root: str, kinds: tuple[str, ...] = KINDS) -> dict[str, DataFrame]:
@@ -162,11 +168,10 @@ def run_course_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     with no rows; the others are exported all the same.  Raises if every kind fails.
     """
     export = course_export(spark, tables_dir)
-    root = new_run_dir(spark, "course_export")
 
     def attempt(kind: str) -> DataFrame | Exception:
         try:
-            return _stored_facts(spark, export, root, (kind,))[kind]
+            return store_facts(spark, export, kind)
         except Exception as error:
             log.error("export of kind %s failed: %s", kind, error)
             return error
@@ -178,7 +183,37 @@ def run_course_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = R.fact_counts(R.stacked_facts(export, facts))
     failed = F.col("kind").isin([kind for kind in KINDS if kind not in facts]) & (F.col("status") == "empty")
     audit = R.export_audit(export.selection, export.modules, counts).withColumn("status", F.when(failed, "failed").otherwise(F.col("status")))
-    return R.export_report(materialize(audit, os.path.join(root, "audit")))
+    return R.export_report(materialize(audit, os.path.join(new_run_dir(spark, "course_export"), "audit")))
+
+
+def refresh_course_export(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the stored facts of all kinds up to date with the raw tables; reports the changes per activity.
+
+    Only activities whose rows changed are written; a second refresh changes nothing.
+    """
+    export, staged = course_export(spark, tables_dir), new_run_dir(spark, "refresh")
+
+    def refresh(kind: str) -> DataFrame:
+        facts = materialize(export.facts(kind), os.path.join(staged, kind))
+        return fact_store(spark, kind, root).refresh(facts, run_id="refresh").select(F.lit(kind).alias("kind"), "*")
+
+    return reduce(DataFrame.unionByName, run_together({kind: (lambda k=kind: refresh(k)) for kind in KINDS}).values())
+
+
+def erase_students(spark: SparkSession, users: DataFrame, root: str, cleaned_root: str) -> DataFrame:
+    """Copy the fact stores under ``root`` to ``cleaned_root`` without the rows of ``users`` (``userid``).
+
+    Reports the rows removed and kept per activity.  The session's salt must be that of
+    the stored facts.  The stores under ``root`` still hold the erased rows: delete
+    them as soon as the cleaned ones are in place.
+    """
+    gone = users.select(pseudonymise(F.col("userid"), job_salt(spark)).alias("anon_user")).distinct()
+
+    def erase(kind: str) -> DataFrame:
+        report = fact_store(spark, kind, root).copy_without(gone, fact_store(spark, kind, cleaned_root), run_id="erasure")
+        return materialize(report.select(F.lit(kind).alias("kind"), "*"), os.path.join(cleaned_root, "erasure", kind))
+
+    return reduce(DataFrame.unionByName, run_together({kind: (lambda k=kind: erase(k)) for kind in KINDS}).values())
 
 
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,6 +85,19 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(checkpoint_dir(spark).rstrip("/"), "coursepulse-output")
 
 
+_run_dirs: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared output root."""
-    return os.path.join(output_root(spark).rstrip("/"), f"{job}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(output_root(spark).rstrip("/"), f"{job}-{uuid.uuid4().hex[:12]}")
+    _run_dirs.add(path)
+    return path
+
+
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``new_run_dir`` gave out in this process; any other path is refused."""
+    if path not in _run_dirs:
+        raise ValueError(f"not a folder of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -2,19 +2,19 @@
 
 Layout under the store folder:
 
-* ``facts/course_id=<c>/cmid=<m>/write_id=<w>/*.parquet`` -- every write goes
-  to new partition folders, so a write never touches rows another write made;
+* ``facts/write_id=<w>/course_id=<c>/cmid=<m>/*.parquet`` -- every write goes
+  to a new folder, so a write never touches rows another write made;
 * ``manifest/`` -- an append-only Parquet log with one row per activity per
-  completed write: ``course_id, cmid, run_id, write_id, rows, committed_at``.
-
-An activity's visible rows are those of its latest manifest entry.  A manifest
-row is appended only after the activity's files are fully written, so a stop
-part-way never exposes half an activity; rows of an interrupted write are
-simply never referenced.  Re-exporting some activities appends new partitions
-and manifest rows for exactly those activities; an activity whose new export
-is empty gets a manifest row with 0 rows and so shows nothing.  Reads prune
-to the current write of each activity with an equi-join on the partition
-columns (dynamic partition pruning).
+  completed write: ``course_id, cmid, run_id, write_id, rows, sequence``.
+
+An activity's visible rows are those of its latest manifest entry; writes are
+numbered, so clocks do not matter.  A manifest row is appended only after the
+activity's files are fully written, so a stop part-way never exposes half an
+activity; rows of an interrupted write are simply never referenced.
+Re-exporting some activities appends a write and manifest rows for exactly those
+activities; an activity whose new export is empty gets a manifest row with 0 rows
+and so shows nothing.  Reads list only the folders of writes that still show
+something.  One process at a time may write to a store.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("write_id", T.StringType()),
         T.StructField("rows", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("sequence", T.LongType()),
     ]
 )
 
@@ -58,7 +58,7 @@ class FactStore:
 
     def current(self) -> DataFrame:
         """The write each activity currently shows."""
-        return keep_last(self.manifest(), ACTIVITY, ["committed_at", "write_id"], ["run_id", "write_id", "rows"])
+        return keep_last(self.manifest(), ACTIVITY, ["sequence"], ["run_id", "write_id", "rows"])
 
     def completed(self, run_id: str) -> DataFrame:
         return self.manifest().where(F.col("run_id") == run_id).select(*ACTIVITY).distinct()
@@ -70,39 +70,70 @@ class FactStore:
         including activities whose new content is empty.
         """
         write_id = uuid.uuid4().hex
-        (
-            facts.withColumn("write_id", F.lit(write_id))
-            .hint("rebalance", "course_id", "cmid")
-            .write.mode("append")
-            .partitionBy("course_id", "cmid", "write_id")
-            .parquet(self.facts_path)
-        )
-        written = (
-            self._facts()
-            .where(F.col("write_id") == write_id)
-            .groupBy(*ACTIVITY)
-            .agg(F.count(F.lit(1)).alias("rows"))
-        )
+        sequence = (self.manifest().agg(F.max("sequence")).first()[0] or 0) + 1
+        facts.hint("rebalance", *ACTIVITY).write.partitionBy(*ACTIVITY).parquet(f"{self.facts_path}/write_id={write_id}")
+        written = self._facts([write_id]).groupBy(*ACTIVITY).agg(F.count(F.lit(1)).alias("rows"))
         entries = activities.select(*ACTIVITY).distinct().join(written, ACTIVITY, "left").select(
             *ACTIVITY,
             F.lit(run_id).alias("run_id"),
             F.lit(write_id).alias("write_id"),
             F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-            F.current_timestamp().alias("committed_at"),
+            F.lit(sequence).cast("long").alias("sequence"),
         )
         entries.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return write_id
 
-    def _facts(self) -> DataFrame:
+    def _facts(self, writes: list[str]) -> DataFrame:
         schema = T.StructType(list(self.schema.fields) + [T.StructField("write_id", T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.facts_path)
+        paths = [f"{self.facts_path}/write_id={w}" for w in writes]
+        return self.spark.read.schema(schema).option("basePath", self.facts_path).parquet(*paths)
 
-    def read(self) -> DataFrame:
-        """Current rows of every activity in the store."""
-        if read_if_there(self.spark, self.manifest_path, MANIFEST_SCHEMA) is None:
-            return self.spark.createDataFrame([], self.schema)
+    def read(self, activities: DataFrame | None = None) -> DataFrame:
+        """Current rows of every activity in the store, or of those in ``activities``."""
         visible = self.current().where(F.col("rows") > 0).select(*ACTIVITY, "write_id")
-        return self._facts().join(visible, [*ACTIVITY, "write_id"], "left_semi").select(*self.schema.fieldNames())
+        if activities is not None:
+            visible = visible.join(activities, ACTIVITY, "left_semi")
+        writes = [r["write_id"] for r in visible.select("write_id").distinct().collect()]  # one for each export still in use
+        if not writes:
+            return self.spark.createDataFrame([], self.schema)
+        return self._facts(writes).join(visible, [*ACTIVITY, "write_id"], "left_semi").select(*self.schema.fieldNames())
+
+    def refresh(self, facts: DataFrame, run_id: str) -> DataFrame:
+        """Make the store equal ``facts`` (a stored table), writing only the activities that changed.
+
+        Returns ``course_id, cmid, rows_before, rows_after, added, removed`` per activity with
+        rows before or after.  Equal rows are matched one to one; a changed row counts as
+        one removed and one added.
+        """
+        columns = self.schema.fieldNames()
+        sides = self.read().withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(
+            facts.select(*columns).withColumns({"_old": F.lit(0), "_new": F.lit(1)})
+        )
+        rows = sides.groupBy(*columns).agg(F.sum("_old").alias("old"), F.sum("_new").alias("new"))
+        changes = rows.groupBy(*ACTIVITY).agg(
+            F.sum("old").alias("rows_before"),
+            F.sum("new").alias("rows_after"),
+            F.sum(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("added"),
+            F.sum(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("removed"),
+        )
+        checkpoint_dir(self.spark)
+        changes = changes.checkpoint()
+        changed = changes.where("added + removed > 0").select(*ACTIVITY)
+        if not changed.isEmpty():
+            self.write_activities(facts.select(*columns).join(changed, ACTIVITY, "left_semi"), changed, run_id)
+        return changes
+
+    def copy_without(self, users: DataFrame, target: FactStore, run_id: str) -> DataFrame:
+        """Copy the current rows to an empty store, except those of ``users`` (``anon_user``).
+
+        Returns ``course_id, cmid, removed, kept`` per activity with rows.  Rows without a
+        user are kept.  Nothing but current rows is copied, so the copy holds no trace of
+        the users; this store still does.
+        """
+        before = self.current().where(F.col("rows") > 0).select(*ACTIVITY, F.col("rows").alias("before"))
+        target.write_activities(self.read().join(users, "anon_user", "left_anti"), before, run_id)
+        kept = target.current().select(*ACTIVITY, F.col("rows").alias("kept"))
+        return before.join(kept, ACTIVITY).select(*ACTIVITY, (F.col("before") - F.col("kept")).alias("removed"), "kept")
 
 
 def activity_batches(activities: DataFrame, batches: int) -> Callable[[int], DataFrame]:

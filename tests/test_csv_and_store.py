@@ -151,3 +151,61 @@ def test_every_file_is_read_by_its_own_header(spark):
         3: ("quiz", "Unknown Quiz", 1, None, 0.0),
         4: ("forum", "Talk", 1, None, None),
     }
+
+
+def new_store(spark, name, schema):
+    return FactStore(spark, tempfile.mkdtemp(prefix=f"store-{name}-"), spark.createDataFrame([], schema).schema)
+
+
+def test_refresh_writes_only_what_changed(spark):
+    schema = "course_id long, cmid long, attemptid long, state string"
+    store = new_store(spark, "refresh", schema)
+    first = spark.createDataFrame([(1, 10, 1, "inprogress"), (1, 10, 2, None), (1, 11, 3, "x"), (1, 11, 3, "x"), (1, 12, 4, "x")], schema)
+    store.write_activities(first, first.select("course_id", "cmid"), "first")
+    now = spark.createDataFrame([(1, 10, 1, "finished"), (1, 10, 2, None), (1, 11, 3, "x"), (1, 11, 3, "x"), (1, 13, 5, "x")], schema)
+    changes = {r.cmid: (r.rows_before, r.rows_after, r.added, r.removed) for r in store.refresh(now, "second").collect()}
+    assert changes == {10: (2, 2, 1, 1), 11: (2, 2, 0, 0), 12: (1, 0, 0, 1), 13: (0, 1, 1, 0)}
+    assert sorted(map(str, store.read().collect())) == sorted(map(str, now.collect()))
+    assert {r.cmid: r.run_id for r in store.current().collect()} == {10: "second", 11: "first", 12: "second", 13: "second"}
+    assert all(r.added == r.removed == 0 for r in store.refresh(now, "third").collect())
+    assert store.manifest().where("run_id = 'third'").count() == 0
+
+
+def test_copy_leaves_erased_users_behind(spark):
+    schema = "course_id long, cmid long, anon_user string"
+    store, target = new_store(spark, "full", schema), new_store(spark, "clean", schema)
+    rows = [(1, 10, "u_1"), (1, 10, "u_2"), (1, 10, None), (1, 11, "u_1"), (2, 12, "u_3")]
+    facts = spark.createDataFrame(rows, schema)
+    store.write_activities(facts, facts.select("course_id", "cmid"), "first")
+    users = spark.createDataFrame([("u_1",), ("u_9",)], "anon_user string")
+    report = {r.cmid: (r.removed, r.kept) for r in store.copy_without(users, target, "erasure").collect()}
+    assert report == {10: (1, 2), 11: (1, 0), 12: (0, 1)}
+    assert sorted(map(tuple, target.read().collect()), key=str) == sorted([r for r in rows if r[2] != "u_1"], key=str)
+
+
+def test_exports_replace_activities_in_one_store(spark, data_root):
+    from coursepulse import jobs
+
+    tables = os.path.join(data_root, "odd")
+    export, root = jobs.course_export(spark, tables), tempfile.mkdtemp(prefix="stores-")
+    store = jobs.fact_store(spark, "data", root)
+    other = export.facts("data").limit(1).withColumn("course_id", F.lit(-1).cast("long"))
+    store.write_activities(other, other.select("course_id", "cmid"), "other")
+    first = sorted(map(str, jobs.store_facts(spark, export, "data", root).collect()))
+    assert sorted(map(str, jobs.store_facts(spark, export, "data", root).collect())) == first
+    assert store.read().count() == len(first) + 1
+    for kind in jobs.KINDS:
+        assert export.facts(kind).dtypes == [(f.name, f.dataType.simpleString()) for f in jobs.fact_store(spark, kind, root).schema]
+
+
+def test_only_folders_of_this_run_are_removed(spark):
+    import pytest
+
+    from coursepulse.session import new_run_dir, remove_run_dir
+
+    path = new_run_dir(spark, "removable")
+    spark.range(3).write.parquet(path)
+    remove_run_dir(spark, path)
+    assert not os.path.exists(path)
+    with pytest.raises(ValueError):
+        remove_run_dir(spark, tempfile.mkdtemp(prefix="kept-"))
