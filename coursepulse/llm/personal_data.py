@@ -125,7 +125,10 @@ def plain_identifiers(text: str) -> list[tuple[int, int, int]]:
 
 
 def disguised_identifiers(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Identifiers that show only after rewriting, at their source positions, clear of the plain ones."""
+    """Identifiers that show, or show whole, only after rewriting, at their source positions.
+
+    Where only a part is written openly, the whole stands beside that part's plain span.
+    """
     steps, now = [], text
     if not text.isascii() and LOOKALIKE.search(text):
         now = text.translate(LOOKALIKES)  # one character for one: positions stay
@@ -135,12 +138,12 @@ def disguised_identifiers(text: str, plain: list[tuple[int, int, int]]) -> list[
             now = steps[-1].text
     if now == text:
         return []
-    taken, found = sorted((s, e) for s, _, e in plain), []
+    known, found = sorted((k, s, e) for s, k, e in plain), []  # those of one kind never overlap
     for start, kind, end in sorted(plain_identifiers(now)):
         for step in reversed(steps):
             start, end = step.span(start, end)
-        at = bisect_right(taken, (start, end))
-        if not any(s < end and start < e for s, e in taken[max(0, at - 4) : at + 1]):
+        at = bisect_right(known, (kind, start, len(text))) - 1
+        if at < 0 or known[at][0] != kind or known[at][2] < end:
             found.append((start, kind, end))
     return found
 

@@ -81,6 +81,16 @@ def test_disguises_map_back_to_the_source(text, kind, span):
     assert [(personal_data.KINDS[k], text[s:e]) for s, k, e in found] == [(kind, span)]
 
 
+# Addresses made up for the test; some letters are Cyrillic.
+@pytest.mark.parametrize("whole", ["jоhn@example.com", "john@example.cоm", "john@example.co [dot] uk"])
+def test_partly_disguised_addresses_are_found_and_redacted_whole(whole):
+    text = f"mail a@b.org or {whole} today"
+    plain = personal_data.plain_identifiers(text)
+    assert len(plain) == 2
+    assert [text[s:e] for s, _, e in personal_data.disguised_identifiers(text, plain)] == [whole]
+    assert personal_data._redacted(text) == "mail [EMAIL] or [EMAIL] today"
+
+
 @pytest.mark.parametrize("text", ["we met at noon, dot.", "look at example.com", "one two three four five", "naïve café", ""])
 def test_ordinary_text_has_no_disguises(text):
     assert personal_data.disguised_identifiers(text, []) == []
