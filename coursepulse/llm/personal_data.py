@@ -41,8 +41,8 @@ SPELLED_AT_ALL = re.compile(f"{DIGIT}[ ,-]+{DIGIT}")  # quick: most texts have n
 SPELLED_PART = re.compile(rf"plus|{DIGIT}|[0-9]+", re.I)
 
 BRACKETED = re.compile(r"[\[({<] ?(at|dot) ?[\])}>]", re.I)
-# "name at host dot com": bare words count only together.
-SPOKEN = re.compile(r"(?<=[A-Za-z0-9_%+-])( at |@| @ )([A-Za-z0-9-]+)((?: dot [A-Za-z0-9-]+)+)", re.I)
+# "name at host dot com": bare words count only together.  After a name with spoken dots, "@host.com" will do.
+SPOKEN = re.compile(r"(?<=[A-Za-z0-9_%+-])(?:( at |@| @ )[A-Za-z0-9-]+((?: dot [A-Za-z0-9-]+)+)|(@)(?=[A-Za-z0-9-]+\.[A-Za-z0-9-]))", re.I)
 
 
 class Rewritten:
@@ -91,12 +91,28 @@ def _spoken(text: str) -> list[tuple[int, int, str]]:
     edits = []
     if " dot " not in text.lower():
         return edits
+    floor = 0
     for m in SPOKEN.finditer(text):
-        edits.append((m.start(1), m.end(1), "@"))
-        edits += [(m.start(3) + d.start(), m.start(3) + d.end(), ".") for d in re.finditer(" dot ", m[3], re.I)]
+        edits += _dots_before(text, m.start(), floor)
+        if m[1]:
+            edits.append((m.start(1), m.end(1), "@"))
+            edits += [(m.start(2) + d.start(), m.start(2) + d.end(), ".") for d in re.finditer(" dot ", m[2], re.I)]
+        floor = m.end()
     return edits
 
 
+def _dots_before(text: str, end: int, floor: int) -> list[tuple[int, int, str]]:
+    """The spoken dots of the name that ends at ``end`` and starts at ``floor`` or later."""
+    edits, at = [], end
+    while True:
+        while at > floor and text[at - 1] in LOCAL:
+            at -= 1
+        if at - 5 <= floor or text[at - 5 : at].lower() != " dot " or text[at - 6] not in LOCAL:
+            return edits[::-1]
+        edits.append((at - 5, at, "."))
+        at -= 5
+
+
 def _luhn(digits: str) -> bool:
     doubled = sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
     return (doubled + sum(map(int, digits[-1::-2]))) % 10 == 0

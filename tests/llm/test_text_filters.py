@@ -70,6 +70,9 @@ def test_plain_identifiers_match_their_patterns():
     ("text", "kind", "span"),
     [
         ("write to john.doe at mail dot example dot com today", "email", "john.doe at mail dot example dot com"),
+        ("ask john dot m dot doe at example dot com", "email", "john dot m dot doe at example dot com"),
+        ("ask john dot doe [at] example [dot] com", "email", "john dot doe [at] example [dot] com"),
+        ("ask john dot doe@example.com", "email", "john dot doe@example.com"),
         ("ask ann [at] example [dot] org", "email", "ann [at] example [dot] org"),
         ("call plus four nine one seven two five five five zero one two now", "phone", "plus four nine one seven two five five five zero one two"),
         ("to jоhn@exаmple.com please", "email", "jоhn@exаmple.com"),
@@ -91,7 +94,7 @@ def test_partly_disguised_addresses_are_found_and_redacted_whole(whole):
     assert personal_data._redacted(text) == "mail [EMAIL] or [EMAIL] today"
 
 
-@pytest.mark.parametrize("text", ["we met at noon, dot.", "look at example.com", "one two three four five", "naïve café", ""])
+@pytest.mark.parametrize("text", ["we met at noon, dot.", "polka dot dresses at example.com", "look at example.com", "one two three four five", "naïve café", ""])
 def test_ordinary_text_has_no_disguises(text):
     assert personal_data.disguised_identifiers(text, []) == []
 
