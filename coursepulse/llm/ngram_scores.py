@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.llm.tables import stored
 
-ORDER = 2
+ORDER = 3  # words a score looks at: with fewer, common pairs in a senseless order pass for prose
 BACKOFF = 0.4
 BLOCK_CHARS = 16_000_000  # characters of text in a block, about
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that spreads bits
@@ -49,6 +50,17 @@ def _runs(grams: np.ndarray, parts: int) -> list[tuple[int, slice]]:
     return [(int(p), slice(a, b)) for p, a, b in zip(own, starts, [*starts[1:], len(grams)])]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in few bytes: all lowest bytes first, all highest last, as those are mostly zero."""
+    places = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(places).to_bytes(8, "little") + pa.compress(places, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    places = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def document_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``doc_id, n_words, log_score`` per row of ``docs`` (``doc_id, text``; other columns are ignored).
 
@@ -69,19 +81,19 @@ def document_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         block, asked = int(rows["block"].iloc[0]), []
         for n, (grams, counts) in enumerate(_table(rows["text"], order)):
-            counts = counts.astype(np.uint32)
-            asked += [(block, part, n, grams[run].tobytes(), counts[run].tobytes()) for part, run in _runs(grams, parts)]
+            # Ordered n-grams are sent as the steps between them, which are smaller.
+            asked += [(block, part, n, _packed(np.diff(grams[run], prepend=np.uint64(0))), _packed(counts[run])) for part, run in _runs(grams, parts)]
         return pd.DataFrame(asked, columns=["block", "part", "n", "grams", "counts"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
         answers = []
         for n, own in rows.groupby("n"):
-            asked = [np.frombuffer(g, np.uint64) for g in own["grams"]]
+            asked = [np.cumsum(_unpacked(g), dtype=np.uint64) for g in own["grams"]]
             distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
             totals = np.zeros(len(distinct), np.int64)
-            np.add.at(totals, place, np.concatenate([np.frombuffer(c, np.uint32) for c in own["counts"]]))
+            np.add.at(totals, place, np.concatenate([_unpacked(c) for c in own["counts"]]).astype(np.int64))
             ends = np.cumsum([len(a) for a in asked])[:-1]
-            answers += [(block, part, n, t.tobytes()) for block, part, t in zip(own["block"], own["part"], np.split(totals[place], ends))]
+            answers += [(block, part, n, _packed(t)) for block, part, t in zip(own["block"], own["part"], np.split(totals[place], ends))]
         return pd.DataFrame(answers, columns=["block", "part", "n", "totals"])
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
@@ -89,7 +101,8 @@ def document_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOF
         answers, per_level = answers.sort_values("part"), []
         for n in range(order):
             place = np.unique(np.concatenate([t[n] for t in texts]), return_inverse=True)[1]
-            total = np.frombuffer(b"".join(answers["totals"][answers["n"] == n]), np.int64)  # in the n-grams' order
+            own = [_unpacked(t) for t in answers["totals"][answers["n"] == n]]  # in the n-grams' order
+            total = np.concatenate([np.zeros(0, np.uint64), *own]).astype(np.int64)
             per_level.append((total, np.split(place.astype(np.int32), np.cumsum([len(t[n]) for t in texts])[:-1])))
         scored = []
         for i, (doc_id, text) in enumerate(zip(rows["doc_id"], texts)):
