@@ -88,8 +88,9 @@ def alias_links(pages: DataFrame) -> DataFrame:
     wanted = F.filter(tags, lambda t: t.rlike(CANONICAL) | t.rlike(REFRESH))
     targets = F.transform(wanted, lambda t: F.when(t.rlike(CANONICAL), F.regexp_extract(t, HREF, 1)).otherwise(F.regexp_extract(t, REFRESH_URL, 1)))
     linked = F.transform(targets, lambda t: _resolved(F.col("url"), t))
-    links = pages.where("url IS NOT NULL").select("url", F.explode(F.concat(linked, F.array(redirect_form(F.col("url"))))).alias("target"))
-    return links.where("target IS NOT NULL").select(F.col("url").alias("a"), F.col("target").alias("b"))
+    to_targets = F.transform(linked, lambda t: F.struct(F.col("url").alias("a"), t.alias("b")))
+    to_redirects = F.transform(F.concat(F.array("url"), linked), lambda u: F.struct(u.alias("a"), redirect_form(u).alias("b")))
+    return pages.where("url IS NOT NULL").select(F.inline(F.concat(to_targets, to_redirects))).where("a IS NOT NULL AND b IS NOT NULL")
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -> DataFrame:
