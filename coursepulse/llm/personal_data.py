@@ -37,7 +37,7 @@ DIGIT_WORDS = {w: str(n) for n, w in enumerate("zero one two three four five six
 DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
 # Four spelled digits or more in a row, perhaps with "plus" before and figures between.
 SPELLED = re.compile(rf"(?:\bplus[ -]+)?\b{DIGIT}(?:[ ,-]+(?:{DIGIT}\b|[0-9]+\b)){{3,}}", re.I)
-SPELLED_AT_ALL = re.compile(f"{DIGIT}[ ,-]+{DIGIT}")  # quick: most texts have none
+SPELLED_AT_ALL = re.compile(f"{DIGIT}[ ,-]+(?:{DIGIT}|[0-9])")  # quick: most texts have none
 SPELLED_PART = re.compile(rf"plus|{DIGIT}|[0-9]+", re.I)
 
 BRACKETED = re.compile(r"[\[({<] ?(at|dot) ?[\])}>]", re.I)

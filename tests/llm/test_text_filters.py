@@ -75,6 +75,7 @@ def test_plain_identifiers_match_their_patterns():
         ("ask john dot doe@example.com", "email", "john dot doe@example.com"),
         ("ask ann [at] example [dot] org", "email", "ann [at] example [dot] org"),
         ("call plus four nine one seven two five five five zero one two now", "phone", "plus four nine one seven two five five five zero one two"),
+        ("call +49 one 72 five 55 three 12 nine now", "phone", "+49 one 72 five 55 three 12 nine"),
         ("to jоhn@exаmple.com please", "email", "jоhn@exаmple.com"),
         ("Ａ＠ｅ．ｃｏｍ", "email", "Ａ＠ｅ．ｃｏｍ"),
     ],
