@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm import (
     decontamination,
+    embedding_dedup,
     license_scan,
     ngram_scores,
     personal_data,
+    phrase_mining,
     quality_rules,
     secret_scan,
     simhash_dedup,
+    source_divergence,
     source_mixing,
     url_filter,
     warc_bundles,
@@ -127,3 +130,19 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per paragraph that announces a licence: document, family, probability and confirmation."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return license_scan.find_licenses(docs, license_scan.train(docs))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: the vectors with its label that nearly equal it, their group, and whether it stays for the group."""
+    found = embedding_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language: the phrases whose words belong together most, with their counts."""
+    return phrase_mining.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def source_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language and source: its distance from each other source, and the terms typical of it."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
