@@ -5,7 +5,7 @@ Suffixes are sent to the part of the corpus's index that their first two words b
 to, equal ones of a block as one row with a count.  There a multikey three-way quicksort
 splits pointers to them into smaller, equal and larger ones at one word after another:
 the size of an equal partition is the count of a phrase, and partitions too small to
-hold a frequent phrase are given up unsorted.
+hold a frequent phrase are given up unsorted.  A count by hash gives up most of them at once.
 
 Two words that start very many suffixes would crowd their part.  Their suffixes are
 spread by all four words, and the counts of the parts are added up.
@@ -16,7 +16,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -28,10 +27,12 @@ LONGEST = 4  # words of a phrase
 LEAST = 30  # occurrences of a frequent phrase
 TOP = 2000  # phrases listed for each language
 COVERED = 80  # per cent of a phrase's occurrences inside one longer phrase that make it a mere piece of that
-BLOCK_BYTES = 24_000_000  # of text whose suffixes a task packs at a time
-PART_WORDS = 1_000_000  # suffixes of a part, about
+BLOCK_BYTES = 8_000_000  # of text whose suffixes a task packs at a time
+PART_WORDS = 2_000_000  # suffixes of a part, about
 LEAST_COMMON = 16  # occurrences of two words in a block that may be common in the corpus
 MOST_COMMON = 100_000  # pairs of words that may be spread; bounds what is sent to all tasks
+BUCKET_BITS = 22  # of the hash that phrases are counted by before they are sorted
+MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that spreads bits
 UNDETERMINED = "und"
 BREAK = b"."
 # A-Z in lower case; every mark that ends a piece as a full stop.
@@ -59,22 +60,25 @@ def _coded(lang: str, texts: list[bytes]) -> tuple[str, pa.Array, np.ndarray]:
     line = BREAK.join(texts).replace(BREAK, b" . ").strip()
     # Only blanks are left as white space, so splitting at white space splits at them.
     words = pc.ascii_split_whitespace(pa.array([line], pa.large_binary()).cast(pa.large_string())).values.dictionary_encode()
-    return lang, words.dictionary, words.indices.to_numpy().astype(np.int64)
+    return lang, words.dictionary, words.indices.to_numpy()
 
 
-def suffixes(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def suffixes(words: np.ndarray, names: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct suffixes of two words or more, one a column and in order, and how often each occurs.
 
-    A suffix ends with its piece: its places after that are 0.
+    A suffix ends with its piece: its places after that are 0.  ``names`` is the number of distinct words.
     """
     padded = np.concatenate([words, np.zeros(LONGEST - 1, words.dtype)])
     columns = [words]
     for i in range(1, LONGEST):
         columns.append(np.where(columns[-1] > 0, padded[i : i + len(words)], 0))
     found = np.stack(columns)[:, columns[1] > 0]
-    found = found[:, np.lexsort(found[::-1])]
-    first = np.flatnonzero(np.concatenate([[True], (found[:, 1:] != found[:, :-1]).any(axis=0)])[: found.shape[1]])
-    return found[:, first], np.diff(np.append(first, found.shape[1]))
+    # Two words fit into one number, which halves the sorting.
+    keys = [found[i].astype(np.int64) * names + found[i + 1] for i in range(0, LONGEST, 2)]
+    order = np.lexsort(keys[::-1])
+    changes = np.any([np.diff(k[order]) != 0 for k in keys], axis=0)
+    first = np.flatnonzero(np.append(True, changes)[: len(order)])
+    return found[:, order[first]], np.diff(np.append(first, len(order)))
 
 
 def _counted(lang: str, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.RecordBatch:
@@ -88,43 +92,59 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, names, words in _blocks(batches):
         counts = np.bincount(words, minlength=len(names))[1:]
         yield _counted(lang, names[1:], 1, counts)
-        found, n = suffixes(words)
-        starts = np.flatnonzero(np.concatenate([[True], (found[:2, 1:] != found[:2, :-1]).any(axis=0)])[: found.shape[1]])
-        total = np.add.reduceat(n, starts) if len(starts) else n
-        common = total >= max(LEAST_COMMON, len(words) // MOST_COMMON)
-        pairs = pc.binary_join_element_wise(*[names.take(pa.array(found[i, starts[common]])) for i in (0, 1)], pa.scalar(" ", names.type))
-        yield _counted(lang, pairs, 2, total[common])
+        pairs = (words[:-1].astype(np.int64) * len(names) + words[1:])[(words[:-1] > 0) & (words[1:] > 0)]
+        pairs, n = np.unique(pairs, return_counts=True)
+        common = n >= max(LEAST_COMMON, len(words) // MOST_COMMON)
+        both = [names.take(pa.array(places)) for places in divmod(pairs[common], len(names))]
+        yield _counted(lang, pc.binary_join_element_wise(*both, pa.scalar(" ", names.type)), 2, n[common])
 
 
 def pack_suffixes(batches: Iterator[pa.RecordBatch], parts: int, spread: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
     """Each block's suffixes by the part they belong to: ``lang, part, names, suffixes, counts``.
 
     ``names`` are the words that the part's suffixes have, ``suffixes`` places among
-    them.  A row needs a suffix, so there are never more rows than those.  Suffixes
+    them in the smallest type that holds their number.  A row needs a suffix, so there are never more rows than those.  Suffixes
     that start with a pair of ``spread`` go to parts numbered from ``parts`` on.
     """
     import xxhash
 
     for lang, names, words in _blocks(batches):
-        found, n = suffixes(words)
+        found, n = suffixes(words, len(names))
         hashed = np.array([xxhash.xxh64_intdigest(w) for w in names.to_pylist()], np.uint64)
         mixed = hashed[found[0]] * np.uint64(31) + hashed[found[1]]
         pairs = [pc.index_in(pa.array([p.split(" ")[i] for p in spread.get(lang, [])], names.type), names).fill_null(0).to_numpy() for i in (0, 1)]
-        common = np.isin(found[0] * len(names) + found[1], pairs[0].astype(np.int64) * len(names) + pairs[1])
+        common = np.isin(found[0].astype(np.int64) * len(names) + found[1], pairs[0].astype(np.int64) * len(names) + pairs[1])
         for i in range(2, LONGEST):
             mixed[common] = mixed[common] * np.uint64(31) + hashed[found[i, common]]
         part = (mixed ^ (mixed >> np.uint64(32))) % np.uint64(parts)
         part = part.astype(np.int64) + parts * common
         order = np.argsort(part, kind="stable")
         own, starts = np.unique(part[order], return_index=True)
-        rows = []
-        for p, run in zip(own, np.split(order, starts[1:])):
+        own_names, packed = [], []
+        for run in np.split(order, starts[1:]):
             used, places = np.unique(found[:, run], return_inverse=True)
             ended = int(used[0] > 0)  # place 0 stays free for the end of a piece
-            places = places.reshape(LONGEST, -1) + ended
             used = used[1 - ended :]
-            rows.append({"lang": lang, "part": p, "names": names.take(pa.array(used)).to_pylist(), "suffixes": places.astype(np.int32).tobytes(), "counts": n[run].astype(np.int32).tobytes()})
-        yield pa.RecordBatch.from_pylist(rows, PACKED)
+            own_names.append(names.take(pa.array(used)).cast(pa.string()))
+            packed.append(((places + ended).astype(np.min_scalar_type(len(used))).tobytes(), n[run].astype(np.int32).tobytes()))
+        if packed:
+            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, own_names)], dtype=np.int32), pa.concat_arrays(own_names))
+            columns = [pa.repeat(lang, len(own)), pa.array(own), lists, *[pa.array(c, pa.binary()) for c in zip(*packed)]]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "part", "names", "suffixes", "counts"])
+
+
+def without_rare(found: np.ndarray, counts: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes cut off where they start no phrase that occurs often enough; none of one word.
+
+    Phrases are counted by hash, which never counts too few.
+    """
+    mixed, found = found[0].astype(np.uint64), found.copy()
+    for depth in range(1, LONGEST):
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * MIX + found[depth].astype(np.uint64)
+        bucket = ((mixed * MIX) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        found[depth:, np.bincount(bucket, counts, 1 << BUCKET_BITS)[bucket] < least[depth]] = 0
+    left = found[1] > 0
+    return found[:, left], counts[left]
 
 
 def frequent_prefixes(found: np.ndarray, counts: np.ndarray, least: list[int]) -> Iterator[tuple[np.ndarray, int]]:
@@ -132,14 +152,14 @@ def frequent_prefixes(found: np.ndarray, counts: np.ndarray, least: list[int]) -
 
     ``least`` has the smallest count of interest for phrases of each length.
     """
-    open_parts = [(np.arange(found.shape[1]), 0)]
+    open_parts = [(np.arange(found.shape[1]), 0)] if found.size else []
     while open_parts:
         pointers, depth = open_parts.pop()
         word = found[depth, pointers]
         pivot = word[len(word) // 2]
         for side in (word < pivot, word > pivot):
             rest = pointers[side]
-            if counts[rest].sum() >= least[depth] and len(rest):
+            if len(rest) and counts[rest].sum() >= least[depth]:
                 open_parts.append((rest, depth))
         if pivot:
             same = pointers[word == pivot]
@@ -151,20 +171,24 @@ def frequent_prefixes(found: np.ndarray, counts: np.ndarray, least: list[int]) -
                     open_parts.append((same, depth + 1))
 
 
-def count_part(rows: pd.DataFrame, parts: int, least: int) -> pd.DataFrame:
+def count_part(rows: pa.Table, parts: int, least: int) -> pa.Table:
     """``lang, phrase, size, a`` of a part's phrases from the rows that all blocks sent it."""
-    distinct = pa.chunked_array([pa.array(w, pa.string()) for w in rows["names"]]).combine_chunks().dictionary_encode()
-    places = np.split(distinct.indices.to_numpy() + 1, np.cumsum([len(w) for w in rows["names"]])[:-1])
-    blocks = [np.append(0, own)[np.frombuffer(s, np.int32)].reshape(LONGEST, -1) for own, s in zip(places, rows["suffixes"])]
-    counts = np.concatenate([np.frombuffer(c, np.int32) for c in rows["counts"]]).astype(np.int64)
+    lists = rows["names"].combine_chunks()
+    distinct, sizes = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
+    blocks = []
+    for own, packed in zip(np.split(distinct.indices.to_numpy() + 1, np.cumsum(sizes)[:-1]), rows["suffixes"]):
+        places = np.frombuffer(packed.as_buffer(), np.min_scalar_type(len(own)))
+        blocks.append(np.append(0, own).astype(np.int32)[places].reshape(LONGEST, -1))
+    counts = np.concatenate([np.frombuffer(c.as_buffer(), np.int32) for c in rows["counts"]]).astype(np.int64)
     # In parts that share a pair of words only whole suffixes are counted to the end.
-    wanted = [least] * LONGEST if rows["part"].iloc[0] < parts else [1] * (LONGEST - 1) + [least]
-    names, lang = distinct.dictionary.to_pylist(), rows["lang"].iloc[0]
-    found = [(lang, " ".join(names[i - 1] for i in p), len(p), n) for p, n in frequent_prefixes(np.concatenate(blocks, axis=1), counts, wanted)]
-    return pd.DataFrame(found, columns=["lang", "phrase", "size", "a"])
+    wanted = [least] * LONGEST if rows["part"][0].as_py() < parts else [1] * (LONGEST - 1) + [least]
+    found, counts = without_rare(np.concatenate(blocks, axis=1), counts, wanted)
+    names, lang = distinct.dictionary.to_pylist(), rows["lang"][0].as_py()
+    phrases = [(" ".join(names[i - 1] for i in p), len(p), n) for p, n in frequent_prefixes(found, counts, wanted)]
+    columns = zip(*phrases) if phrases else ([], [], [])
+    return pa.table([pa.repeat(lang, len(phrases)), *map(pa.array, columns, (pa.string(), pa.int32(), pa.int64()))], ["lang", "phrase", "size", "a"])
 
 
-PACKED = pa.schema([("lang", pa.string()), ("part", pa.int64()), ("names", pa.list_(pa.string())), ("suffixes", pa.binary()), ("counts", pa.binary())])
 COUNTED = "lang string, phrase string, size int, a long"
 
 
@@ -184,7 +208,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, part_words: int = PART_WO
         spread.setdefault(r["lang"], []).append(r["phrase"])
 
     packed = texts.mapInArrow(lambda batches: pack_suffixes(batches, parts, spread), "lang string, part long, names array<string>, suffixes binary, counts binary")
-    found = packed.groupBy("lang", "part").applyInPandas(lambda rows: count_part(rows, parts, least), COUNTED)
+    found = packed.groupBy("lang", "part").applyInArrow(lambda rows: count_part(rows, parts, least), COUNTED)
     frequent = total(found).unionByName(words.where("size = 1")).where(F.col("a") >= least)
     return stored(frequent, "phrase-counts"), sizes
 
