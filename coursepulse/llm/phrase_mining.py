@@ -7,7 +7,7 @@ splits pointers to them into smaller, equal and larger ones at one word after an
 the size of an equal partition is the count of a phrase, and partitions too small to
 hold a frequent phrase are given up unsorted.  A count by hash gives up most of them at once.
 
-Two words that start very many suffixes would crowd their part.  Their suffixes are
+Words that are rare in the whole corpus are left out before anything is sent.  Two words that start very many suffixes would crowd their part.  Their suffixes are
 spread by all four words, and the counts of the parts are added up.
 """
 
@@ -31,6 +31,8 @@ BLOCK_BYTES = 8_000_000  # of text whose suffixes a task packs at a time
 PART_WORDS = 2_000_000  # suffixes of a part, about
 LEAST_COMMON = 16  # occurrences of two words in a block that may be common in the corpus
 MOST_COMMON = 100_000  # pairs of words that may be spread; bounds what is sent to all tasks
+WORD_BITS = 26  # of the hash that frequent words are marked by: 8 MB for every task, at any size
+BITMAP = 1 << 15  # marks in one of Spark's bitmaps
 BUCKET_BITS = 22  # of the hash that phrases are counted by before they are sorted
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that spreads bits
 UNDETERMINED = "und"
@@ -99,9 +101,21 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _counted(lang, pc.binary_join_element_wise(*both, pa.scalar(" ", names.type)), 2, n[common])
 
 
-def pack_suffixes(batches: Iterator[pa.RecordBatch], parts: int, spread: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
+def frequent_words(words: DataFrame) -> np.ndarray:
+    """Bits set at the hashes of the column ``phrase``."""
+    place = F.shiftrightunsigned(F.xxhash64("phrase"), 64 - WORD_BITS)
+    maps = words.groupBy((place / BITMAP).cast("int").alias("at")).agg(F.bitmap_construct_agg(place % BITMAP).alias("bits"))
+    marks = np.zeros((1 << WORD_BITS) // 8, np.uint8)
+    for r in maps.collect():
+        marks[r["at"] * BITMAP // 8 :][: BITMAP // 8] = np.frombuffer(r["bits"], np.uint8)
+    return marks
+
+
+def pack_suffixes(batches: Iterator[pa.RecordBatch], parts: int, spread: dict[str, list[str]], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each block's suffixes by the part they belong to: ``lang, part, names, suffixes, counts``.
 
+    Words that ``marks`` shows to be rare end a piece, as no frequent phrase has them.
+
     ``names`` are the words that the part's suffixes have, ``suffixes`` places among
     them in the smallest type that holds their number.  A row needs a suffix, so there are never more rows than those.  Suffixes
     that start with a pair of ``spread`` go to parts numbered from ``parts`` on.
@@ -109,8 +123,10 @@ def pack_suffixes(batches: Iterator[pa.RecordBatch], parts: int, spread: dict[st
     import xxhash
 
     for lang, names, words in _blocks(batches):
-        found, n = suffixes(words, len(names))
-        hashed = np.array([xxhash.xxh64_intdigest(w) for w in names.to_pylist()], np.uint64)
+        hashed = np.array([xxhash.xxh64_intdigest(w, 42) for w in names.to_pylist()], np.uint64)  # as Spark does
+        place = (hashed >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+        frequent = (marks[place >> 3] >> (place & 7).astype(np.uint8)) & 1
+        found, n = suffixes(words * frequent[words], len(names))
         mixed = hashed[found[0]] * np.uint64(31) + hashed[found[1]]
         pairs = [pc.index_in(pa.array([p.split(" ")[i] for p in spread.get(lang, [])], names.type), names).fill_null(0).to_numpy() for i in (0, 1)]
         common = np.isin(found[0].astype(np.int64) * len(names) + found[1], pairs[0].astype(np.int64) * len(names) + pairs[1])
@@ -207,7 +223,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, part_words: int = PART_WO
     for r in words.where((F.col("size") == 2) & (F.col("a") >= crowd)).collect():
         spread.setdefault(r["lang"], []).append(r["phrase"])
 
-    packed = texts.mapInArrow(lambda batches: pack_suffixes(batches, parts, spread), "lang string, part long, names array<string>, suffixes binary, counts binary")
+    marks = frequent_words(words.where((F.col("size") == 1) & (F.col("a") >= least)))
+    packed = texts.mapInArrow(lambda batches: pack_suffixes(batches, parts, spread, marks), "lang string, part long, names array<string>, suffixes binary, counts binary")
     found = packed.groupBy("lang", "part").applyInArrow(lambda rows: count_part(rows, parts, least), COUNTED)
     frequent = total(found).unionByName(words.where("size = 1")).where(F.col("a") >= least)
     return stored(frequent, "phrase-counts"), sizes
@@ -243,5 +260,5 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP, part_words
     kept = weakest.join(longer, ["lang", "phrase"], "left").where(~F.coalesce(mere_piece, F.lit(False)))
 
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
-    return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
