@@ -32,11 +32,12 @@ from coursepulse.plans import findings
 from coursepulse.plans import reports as R
 from coursepulse.plans.exports import FACT_COLUMNS, FACT_TYPES, CourseExport
 from coursepulse.plans.quarantine import bad_records
+from coursepulse.plans.requests import argument_text, as_requests, open_calls
 from coursepulse.plans.requests import course_fetch_requests as fetch_requests
 from coursepulse.session import job_salt, job_tz, new_run_dir, output_root
-from coursepulse.sources import api
-from coursepulse.sources.api_tables import LandedTables
+from coursepulse.sources import api, fetch
 from coursepulse.sources import csv_files as csv
+from coursepulse.sources.api_tables import LandedTables
 from coursepulse.sources.store import FactStore
 from coursepulse.sources.tables import KINDS, CourseTables
 
@@ -545,13 +546,20 @@ NEEDED_CALLS = (
 
 
 def export_landed_courses(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """Facts of the selected activities of courses known only through landed calls, one row per fact row.
+    """Facts of the selected activities of courses known only through landed calls, one row per fact row."""
+    tables = CourseTables(spark, tables_dir)
+    return export_calls(tables.api_responses, tables.read("landed_selections"), strict)
+
+
+def export_calls(responses: DataFrame, selections: DataFrame | None = None, strict: bool = False) -> DataFrame:
+    """Facts of the courses that landed calls describe, one row per fact row of all five kinds.
 
     Writes the five fact tables and the failed calls with their messages (their
-    parameters hold user ids and stay out).  ``strict`` raises if a needed call failed.
+    parameters hold user ids and stay out).  Without ``selections`` every activity is
+    exported.  ``strict`` raises if a needed call failed.
     """
-    tables = CourseTables(spark, tables_dir)
-    landed = LandedTables(tables.api_responses, tables.read("landed_selections"))
+    spark = responses.sparkSession
+    landed = LandedTables(responses, selections)
     export = CourseExport(landed, job_salt(spark), job_tz(spark))
     root = new_run_dir(spark, "landed_courses")
     failed = materialize(api.failed_calls(landed.calls).drop("params"), os.path.join(root, "failed_calls"))
@@ -577,6 +585,46 @@ def export_landed_courses(spark: SparkSession, tables_dir: str, strict: bool = F
     return reduce(DataFrame.unionByName, parts)
 
 
+def fetch_and_export_courses(requests: DataFrame, make_transport: Callable[[], fetch.Transport], landing: str, **settings) -> DataFrame:
+    """Make the calls of ``requests``, land them under ``landing`` and export the courses they describe.
+
+    Start it again after a stop: calls that landed are not repeated.  ``settings`` are
+    those of ``land_calls``.
+    """
+    return export_calls(fetch.land_calls(requests, make_transport, landing, **settings))
+
+
+def fetch_courses(selections: DataFrame, make_transport: Callable[[], fetch.Transport], landing: str, **settings) -> DataFrame:
+    """Fetch all that the activities chosen in ``selections`` need, and return the landed calls.
+
+    Answers name further calls: the contents name activities, listings name discussions,
+    those name posts.  Each pass makes the calls that are open and have not been made;
+    calls that failed stay open, and a fetch into a new folder tries them again.
+    """
+    spark = selections.sparkSession
+    while True:
+        landed = fetch.landed_calls(spark, landing)
+        wanted = as_requests(calls_to_make(landed, selections)).join(landed.select(*api.CALL_KEY), api.CALL_KEY, "left_anti")
+        wanted = materialize(wanted, os.path.join(new_run_dir(spark, "fetch"), "wanted"))
+        if wanted.isEmpty():
+            return landed
+        fetch.land_calls(wanted, make_transport, landing, **settings)
+
+
+def calls_to_make(responses: DataFrame, selections: DataFrame) -> DataFrame:
+    """``course_id, function, arguments`` of the calls that the selected activities still lack."""
+    spark = selections.sparkSession
+    landed = LandedTables(responses, selections)
+    return open_calls(CourseExport(landed, job_salt(spark), job_tz(spark)), landed.calls.where("status = 'ok'"))
+
+
+def open_course_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calls, with their arguments, that would complete the courses known only through landed calls."""
+    tables = CourseTables(spark, tables_dir)
+    missing = calls_to_make(tables.api_responses, tables.read("landed_selections"))
+    return missing.select("course_id", "function", argument_text(F.col("arguments")).alias("arguments"))
+
+
 def landed_course_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All five analyses for the courses known only through landed calls (every activity exported)."""
     export = landed_export(spark, tables_dir)

@@ -92,36 +92,17 @@ def record_array(function: Column, body: Column) -> Column:
     return branch
 
 
-def parsed_body(body: Column) -> Column:
-    """The body as a VARIANT if it is exactly one JSON value, else NULL.
-
-    The parser stops after the first value, so the body is read as the only element
-    of an array: text after it, or a second value, makes that array invalid or longer.
-    """
-    return F.when(F.size(_as_array(_wrapped(body), "$")) == 1, _field(_wrapped(body), "$[0]"))
-
+BODY_END = "end of body"
 
-def _wrapped(body: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
 
+def parsed_body(body: Column) -> Column:
+    """A list of two if the body is exactly one JSON value, which is then the first element.
 
-def _large_body(body: Column) -> Column:
-    """A valid body that is too large for one VARIANT (128 MiB), as its fields in text form; else NULL.
-
-    ``items`` is the body itself if it is an array; the other fields are those of an object.
+    The parser stops after the first value.  The body is therefore read as an element of a
+    list that ends with a mark: text after the value, a second value or a stray bracket
+    leave no list of two with the mark at its end.  Bodies over 128 MiB count as invalid.
     """
-    fields = ", ".join(f"{key} array<string>" for key in dict.fromkeys(RECORD_KEYS.values()))
-    valid = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
-    bare = F.when(body.rlike(r"^\s*\["), F.from_json(body, "array<string>"))
-    rest = F.from_json(F.when(bare.isNull(), body), f"exception string, message string, {fields}")
-    return F.when(valid, F.struct(bare.alias("items"), rest.alias("object")))
-
-
-def _large_records(function: Column, large: Column) -> Column:
-    branch = F.lit(None).cast("array<string>")
-    for name, key in RECORD_KEYS.items():
-        branch = F.when(function == name, large["object"][key]).otherwise(branch)
-    return branch
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{BODY_END}"]')))
 
 
 def distinct_calls(responses: DataFrame) -> DataFrame:
@@ -136,33 +117,26 @@ def classify_calls(responses: DataFrame) -> DataFrame:
     a bare-array body is its own record array (except for endpoints read only from
     their wrapping object); an object body holds it under the endpoint's key.
     """
+    v, fn = F.col("v"), F.col("function")
+    bare, keyed = _as_array(v, "$"), record_array(fn, v)
+    calls = with_status(distinct_calls(responses))
+    items = F.when(F.col("status") == "ok", F.when(bare.isNull(), keyed).when(~fn.isin(*WRAPPED_ONLY), bare))
+    records = F.when(F.col("status") == "ok", F.coalesce(F.size(bare), F.size(keyed), F.lit(0))).cast("long")
+    return calls.select(*CALL_KEY, "params", "attempts", "landed_at", "status", "message", records.alias("records"), items.alias("items"))
+
+
+def with_status(calls: DataFrame) -> DataFrame:
+    """``calls`` with their parsed body ``v``, their ``status`` and the ``message`` of a failure."""
     # A repeated key is valid JSON; the last value counts.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    calls = distinct_calls(responses).withColumn("v", parsed_body(F.col("body")))
-    calls = calls.withColumn("large", F.when(F.col("v").isNull(), _large_body(F.col("body"))))
-    v, fn, large = F.col("v"), F.col("function"), F.col("large")
+    calls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = F.col("parsed")
+    whole = (F.size(_as_array(parsed, "$")) == 2) & (F.try_variant_get(parsed, "$[1]", "string") == BODY_END)
+    calls = calls.withColumn("parsed", parsed_body(F.col("body"))).withColumn("v", F.when(whole, _field(parsed, "$[0]"))).drop("parsed")
+    v = F.col("v")
     raised = F.schema_of_variant(v).startswith("OBJECT") & truthy(_field(v, "$.exception"))
-    large_raised = ~F.coalesce(large["object"]["exception"], F.lit("")).isin("", "false", "0", "[]", "{}")
-    status = (
-        F.when(F.col("error").isNotNull(), "transport_error")
-        .when(v.isNull() & large.isNull(), "invalid_json")
-        .when(raised | (large.isNotNull() & large_raised), "api_exception")
-        .otherwise("ok")
-    )
-    message = (
-        F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(v.isNotNull() & raised, json_text(_field(v, "$.message")))
-        .when(large.isNotNull() & large_raised, large["object"]["message"])
-    )
-    parsed = lambda texts: F.transform(texts, lambda t: F.try_parse_json(t))
-    bare = F.when(v.isNotNull(), _as_array(v, "$")).otherwise(parsed(large["items"]))
-    keyed = F.when(v.isNotNull(), record_array(fn, v)).otherwise(parsed(_large_records(fn, large)))
-    return (
-        calls.select(*CALL_KEY, "params", "attempts", "landed_at", status.alias("status"), message.alias("message"), bare.alias("bare"), keyed.alias("keyed"))
-        .withColumn("records", F.when(F.col("status") == "ok", F.coalesce(F.size("bare"), F.size("keyed"), F.lit(0))).cast("long"))
-        .withColumn("items", F.when(F.col("status") == "ok", F.when(F.col("bare").isNull(), F.col("keyed")).when(~fn.isin(*WRAPPED_ONLY), F.col("bare"))))
-        .drop("bare", "keyed")
-    )
+    status = F.when(F.col("error").isNotNull(), "transport_error").when(v.isNull(), "invalid_json").when(raised, "api_exception").otherwise("ok")
+    message = F.when(F.col("status") == "transport_error", F.col("error")).when(F.col("status") == "api_exception", json_text(_field(v, "$.message")))
+    return calls.withColumn("status", status).withColumn("message", message)
 
 
 def ingest_report(classified: DataFrame) -> DataFrame:

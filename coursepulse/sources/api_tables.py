@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from coursepulse.functions import first_truthy
 from coursepulse.session import new_run_dir
 from coursepulse.sources import api
 from coursepulse.sources.tables import KINDS
@@ -250,13 +251,18 @@ class LandedTables:
         )
 
     @cached_property
-    def forum_post_log(self) -> DataFrame:
-        """Forum -> discussions -> posts: two equi-joins on the request parameters."""
-        discussions = self._records("mod_forum_get_forum_discussions").select(
+    def forum_discussions(self) -> DataFrame:
+        """Discussions listed for each forum; their id is the field ``discussion``, unless that is unset."""
+        listed = self._records("mod_forum_get_forum_discussions")
+        return listed.select(
             "course_id",
             F.col("params")["forumid"].try_cast("long").alias("forumid"),
-            F.coalesce(_int(F.col("record"), "$.discussion"), _int(F.col("record"), "$.id")).alias("discussionid"),
+            first_truthy(_int(F.col("record"), "$.discussion"), _int(F.col("record"), "$.id")).alias("discussionid"),
         ).distinct()
+
+    @cached_property
+    def forum_post_log(self) -> DataFrame:
+        """Forum -> discussions -> posts: two equi-joins on the request parameters."""
         posts = self._records("mod_forum_get_discussion_posts")
         r = F.col("record")
         flat = posts.select(
@@ -271,7 +277,7 @@ class LandedTables:
             F.col("landed_at").alias("fetched_at"),
         )
         author = F.when(F.col("author.id").isNotNull(), F.col("author")).otherwise(F.lit(None).cast(T.StructType([T.StructField("id", T.LongType())])))
-        return flat.join(discussions, ["course_id", "discussionid"], "inner").select(
+        return flat.join(self.forum_discussions, ["course_id", "discussionid"], "inner").select(
             "course_id", "forumid", "discussionid", "postid", "parent", "userid", author.alias("author"), "timecreated", "subject", "fetched_at"
         )
 
@@ -317,11 +323,7 @@ def failed_activity_calls(tables: LandedTables) -> DataFrame:
             "course_id", F.lit(kind).alias("kind"), F.col("params")[param].try_cast("long").alias("instance")
         )
         direct = part if direct is None else direct.unionByName(part)
-    discussions = tables._records("mod_forum_get_forum_discussions").select(
-        "course_id",
-        F.col("params")["forumid"].try_cast("long").alias("instance"),
-        F.coalesce(_int(F.col("record"), "$.discussion"), _int(F.col("record"), "$.id")).alias("discussionid"),
-    ).distinct()
+    discussions = tables.forum_discussions.withColumnRenamed("forumid", "instance")
     posts = (
         classified.where(F.col("function") == "mod_forum_get_discussion_posts")
         .select("course_id", F.col("params")["discussionid"].try_cast("long").alias("discussionid"))

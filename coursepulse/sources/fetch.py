@@ -1,18 +1,15 @@
-"""Distributed calls to the LMS web service, one call per request row, landed once.
+"""Distributed calls to the LMS web service, one call per request row, each landed once.
 
 Requests are rows ``(course_id, function, params, seq)``; ``params`` holds the
 call's arguments with list arguments spelled ``name[0]``, ``name[1]``, ...
-The rows are spread over a capped number of partitions (the cap is the number
-of calls in flight against the server) and each task calls the service for its
-rows through a *transport* -- a function ``(function, params) -> body text``
-that raises on transport errors.  Each call is tried up to ``tries`` times,
-``pause_seconds`` apart; an answer that is no JSON or whose object carries a
-truthy ``exception`` is retried too.  After the last try the answer is kept as it
-is: an exception body as ``body``, a transport failure as ``error``.
-
-Spark may run a task twice (retries, speculation), so the caller must land
-the result (``land_responses``) and read it back before using it: only the
-landed copy is ever read.
+Each task calls the service for its rows through a *transport* -- a function
+``(function, params) -> body text`` that raises on transport errors.  Each call is tried
+up to ``tries`` times, ``pause_seconds`` apart; an answer that is no JSON or whose object
+carries a truthy ``exception`` is retried too.  After the last try the answer is kept as
+it is: an exception body as ``body``, a transport failure as ``error``.
+
+``land_calls`` is the way to run many calls: it works through them in batches, lands
+each batch before it starts the next, and never repeats a call that has landed.
 """
 
 from __future__ import annotations
@@ -21,21 +18,37 @@ import json
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-Transport = Callable[[str, dict], str]
+from coursepulse.session import new_run_dir
+from coursepulse.sources.api import CALL_KEY
+from coursepulse.sources.tables import read_if_there
+
+Transport = Callable[[str, dict], str | None]
 
 RESPONSE_SCHEMA = (
     "course_id long, function string, params map<string,string>, seq long, "
     "body string, error string, attempts int, landed_at timestamp"
 )
+CALLS_PER_BATCH = 20_000  # at most about this many calls are made again after a stop
+
+
+class CallFailed(Exception):
+    """Raised by a transport whose message should land as it is."""
 
 
-def _failed(body: str) -> bool:
-    """Whether an answer is no JSON (cut off, say) or names an exception."""
+def _no_number(text: str):
+    raise ValueError(f"{text} is not JSON")
+
+
+def _failed(body: str | None) -> bool:
+    """Whether an answer is absent, no JSON (cut off, say) or names an exception."""
+    if body is None:
+        return True
     try:
-        data = json.loads(body)
+        data = json.loads(body, parse_constant=_no_number)
     except ValueError:
         return True
     return isinstance(data, dict) and bool(data.get("exception"))
@@ -49,8 +62,10 @@ def call_with_retries(transport: Transport, function: str, params: dict, tries:
             body, error = transport(function, params), None
             if not _failed(body):
                 return body, None, attempt
-        except Exception as exc:
-            body, error = None, f"{type(exc).__name__}: {exc}"
+        except CallFailed as failure:
+            body, error = None, str(failure)
+        except Exception as failure:
+            body, error = None, f"{type(failure).__name__}: {failure}"
         if attempt < tries and pause_seconds > 0:
             time.sleep(pause_seconds)
     return body, error, tries
@@ -84,46 +99,38 @@ def fetch_responses(
     )
 
 
-def land_responses(responses: DataFrame, path: str) -> DataFrame:
-    """Write fetched responses once, partitioned by endpoint, and return the landed table."""
-    responses.write.mode("errorifexists").partitionBy("function").parquet(path)
-    return responses.sparkSession.read.parquet(path).select(
-        "course_id", "function", "params", "seq", "body", "error", "attempts", "landed_at"
-    )
+def landed_calls(spark: SparkSession, path: str) -> DataFrame:
+    """The calls landed under ``path`` so far, each once; none if there is no such folder."""
+    schema = StructType.fromDDL(RESPONSE_SCHEMA)
+    landed = read_if_there(spark, path, schema)
+    return spark.createDataFrame([], schema) if landed is None else landed.dropDuplicates(CALL_KEY)
+
 
+def land_calls(
+    requests: DataFrame,
+    make_transport: Callable[[], Transport],
+    path: str,
+    calls_per_batch: int = CALLS_PER_BATCH,
+    after_batch: Callable[[int], None] | None = None,
+    **settings,
+) -> DataFrame:
+    """Make the calls of ``requests`` that have not landed under ``path`` yet, and return all that have.
 
-def course_requests(courses: DataFrame, functions: list[str]) -> DataFrame:
-    """Course-level calls: ``courseid`` for contents and enrolments, ``courseids[0]`` for listings."""
-    rows = []
-    for i, fn in enumerate(functions):
-        key = "courseid" if fn in ("core_course_get_contents", "core_enrol_get_enrolled_users") else "courseids[0]"
-        rows.append(
-            courses.select(
-                "course_id",
-                F.lit(fn).alias("function"),
-                F.create_map(F.lit(key), F.col("course_id").cast("string")).alias("params"),
-                F.lit(i).cast("long").alias("seq"),
-            )
-        )
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def attempt_requests(requests: DataFrame, first_seq: int) -> DataFrame:
-    """Quiz-attempt calls from ``quiz_attempt_requests`` rows, numbered after the course-level calls.
-
-    The numbers are unique but depend on partitioning: checkpoint the requests
-    before fetching so a recomputed task sees the same numbers.
+    A request listed twice is made once.  Start it again after a stop: batches that
+    landed are not repeated, so a stop or a lost executor costs one batch at most.
+    ``after_batch`` is called with the number of each landed batch; ``settings`` are those
+    of ``fetch_responses``.
     """
-    return requests.select(
-        "course_id",
-        "function",
-        F.create_map(
-            F.lit("quizid"), F.col("quizid").cast("string"),
-            F.lit("userid"), F.col("userid").cast("string"),
-            F.lit("status"), F.col("status"),
-        ).alias("params"),
-        (F.lit(first_seq) + F.monotonically_increasing_id()).alias("seq"),
-    )
+    spark = requests.sparkSession
+    wanted = requests.select("course_id", "function", "params", "seq").dropDuplicates(CALL_KEY)
+    still_open = wanted.join(landed_calls(spark, path).select(*CALL_KEY), CALL_KEY, "left_anti")
+    staged = new_run_dir(spark, "open_calls")
+    still_open.write.parquet(staged)
+    still_open = spark.read.schema(wanted.schema).parquet(staged)
+    batches = -(-still_open.count() // calls_per_batch)
+    for batch in range(batches):
+        own = still_open.where(F.pmod(F.xxhash64(*CALL_KEY), F.lit(batches)) == batch)
+        fetch_responses(own, make_transport, **settings).write.mode("append").parquet(path)
+        if after_batch:
+            after_batch(batch)
+    return landed_calls(spark, path)

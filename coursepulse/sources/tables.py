@@ -97,6 +97,11 @@ class CourseTables:
     def forum_post_log(self) -> DataFrame:
         return self.read("forum_post_log")
 
+    @cached_property
+    def forum_discussions(self) -> DataFrame:
+        """Discussions of each forum, as far as posts show them."""
+        return self.forum_post_log.select("course_id", "forumid", "discussionid").distinct()
+
     @cached_property
     def data_entries(self) -> DataFrame:
         return self.read("data_entries")

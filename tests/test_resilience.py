@@ -29,15 +29,11 @@ def test_a_body_must_be_exactly_one_json_value(spark):
     assert got == {0: bad, 1: bad, 2: ("ok", 2), 3: ("ok", 1), 4: bad, 5: bad}
 
 
-def test_text_parser_agrees_with_the_variant_parser(spark, monkeypatch):
-    """Bodies above the VARIANT limit take another way; small ones sent there give the same records."""
-    bodies = ['{"attempts":[{"id":1,"x":[1]},{"id":2}]}', '[{"id":5}]', '{"exception":"e","message":"m"}', '{"exception":0,"attempts":[]}', '{"a":1} x', None]
-    rows = calls(spark, bodies)
-    seen = lambda: [(r.seq, r.status, r.message, r.records) for r in api.classify_calls(rows).orderBy("seq").collect()]
-    records = lambda: sorted((r.seq, r.pos, r.r) for r in api.unwrap_records(api.usable_calls(rows)).select("seq", "pos", F.to_json("record").alias("r")).collect())
-    expected = seen(), records()
-    monkeypatch.setattr(api, "parsed_body", lambda body: F.try_parse_json(F.lit(None).cast("string")))
-    assert (seen(), records()) == expected
+def test_a_stray_bracket_does_not_end_a_body(spark):
+    bodies = ['{"attempts":[{"id":1}]}] junk', '{"attempts":[]}]', '[1],"end of body"', "null", '{"attempts":[{"id":1}]}\n', "1, 2", "<html></html>"]
+    got = {r.seq: (r.status, r.records) for r in api.classify_calls(calls(spark, bodies)).collect()}
+    bad = ("invalid_json", None)
+    assert got == {0: bad, 1: bad, 2: bad, 3: ("ok", 0), 4: ("ok", 1), 5: bad, 6: bad}
 
 
 def test_only_decimal_numbers_are_grades(spark):
