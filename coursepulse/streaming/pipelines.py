@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from coursepulse.functions import utc_day
+from coursepulse.functions import round_half_even, utc_day
 from coursepulse.operators.lookup import keep_last
-from coursepulse.plans.analyses import quiz_summary
+from coursepulse.plans.analyses import PASS_MARK, percent
 from coursepulse.plans.exports import CourseExport
 from coursepulse.sources import api
 from coursepulse.sources.tables import read_if_there
@@ -89,47 +89,73 @@ def current_attempts(spark: SparkSession, table: str, schema: T.StructType) -> D
 
 
 # --------------------------------------------------------------------------- quiz summary
+COUNT_KEY = ["course_id", "cmid", "measure", "student", "value"]
+COUNT_TYPES = "course_id long, cmid long, measure string, student string, value double, n long"
+
+
+def signed_counts(facts: DataFrame) -> DataFrame:
+    """What attempt facts with a signed ``change`` add to the counts of their quiz.
+
+    Counted are attempts, and how often each student, score and duration occurs.
+    """
+    entry = lambda measure, student=F.lit(None), value=F.lit(None): F.struct(
+        F.lit(measure).alias("measure"), student.cast("string").alias("student"), value.cast("double").alias("value")
+    )
+    entries = F.array(
+        entry("attempts"),
+        entry("students", student=F.col("anon_user")),
+        entry("scores", value=F.col("score_pct")),
+        entry("minutes", value=F.col("duration_minutes")),
+    )
+    rows = facts.select("course_id", "cmid", "change", F.explode(entries).alias("e")).select("course_id", "cmid", "e.*", "change")
+    rows = rows.where("measure = 'attempts' OR student IS NOT NULL OR value IS NOT NULL")
+    return rows.groupBy(*COUNT_KEY).agg(F.sum("change").alias("n")).where("n != 0")
+
+
 def quiz_summary_stream(
     spark: SparkSession, export: CourseExport, landing: str, schema: T.StructType, table: str, checkpoint: str,
     files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Recompute the summary of every quiz touched by a micro-batch from its current attempts.
+    """Keep counts per quiz from which its exact summary is read, medians and students included.
 
-    Exact medians and distinct counts cannot be merged incrementally, so each
-    batch recomputes only the quizzes it touched, from the attempt-state
-    table that the same batch has just upserted.
+    An attempt that arrives in a later state takes its earlier one out of the counts, so
+    a batch writes no more rows than its attempts ask for, however many a quiz has.
+    A batch that is run again sees only earlier batches and writes the same rows.
     """
-    attempts_table = os.path.join(table, "attempts")
-    summary_table = os.path.join(table, "summary")
+    attempts_table, counts_table = os.path.join(table, "attempts"), os.path.join(table, "counts")
     cols = [c for c in ATTEMPT_COLUMNS if c != "attemptid"]
-    latest = (
-        _source(spark, landing, schema, files_per_batch)
-        .groupBy("attemptid")
-        .agg(F.max_by(F.struct(*cols), F.col("fetched_at")).alias("s"))
-        .select("attemptid", "s.*")
-    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_updates(batch.select(*ATTEMPT_COLUMNS), attempts_table, batch_id)
-        touched = batch.select("course_id", "quizid").distinct()
-        state = keep_last(
-            _updates(spark, attempts_table, schema).join(touched, ["course_id", "quizid"], "left_semi"),
-            ["attemptid"], ["fetched_at", "batch_id"], cols,
-        )
-        summary = quiz_summary(export.quiz_attempts(attempt_log=state)).select(*SUMMARY_COLUMNS)
-        _write_updates(summary, summary_table, batch_id)
+        arrived = keep_last(batch, ["attemptid"], ["fetched_at"], cols)
+        before = _updates(spark, attempts_table, schema).where(F.col("batch_id") < batch_id)
+        before = keep_last(before.join(arrived.select("attemptid"), "attemptid", "left_semi"), ["attemptid"], ["fetched_at", "batch_id"], cols)
+        known = before.select("attemptid", F.col("fetched_at").alias("known_at"))
+        newer = arrived.join(known, "attemptid", "left").where("known_at IS NULL OR fetched_at > known_at")
+        _write_updates(newer.select(*ATTEMPT_COLUMNS), attempts_table, batch_id)
+        newer = spark.read.schema(schema).parquet(os.path.join(attempts_table, "updates", f"batch_id={batch_id}")).select(*ATTEMPT_COLUMNS)
+        replaced = before.join(newer.select("attemptid"), "attemptid", "left_semi").select(*ATTEMPT_COLUMNS)
+        changes = newer.withColumn("change", F.lit(1)).unionByName(replaced.withColumn("change", F.lit(-1)))
+        _write_updates(signed_counts(export.attempt_facts(changes, carry=("change",))), counts_table, batch_id)
 
-    return _start(latest, sink, checkpoint, "update", available_now)
+    return _start(_source(spark, landing, schema, files_per_batch), sink, checkpoint, "append", available_now)
 
 
 def current_quiz_summary(spark: SparkSession, table: str) -> DataFrame:
-    schema = T.StructType(
-        [T.StructField(c, T.LongType()) for c in SUMMARY_COLUMNS[:4]]
-        + [T.StructField(c, T.DoubleType()) for c in SUMMARY_COLUMNS[4:]]
-    )
-    return keep_last(_updates(spark, os.path.join(table, "summary"), schema), ["course_id", "cmid"], ["batch_id"], SUMMARY_COLUMNS[2:]).select(
-        *SUMMARY_COLUMNS
+    """The summary of every quiz with attempts, from the counts of all batches."""
+    counts = _updates(spark, os.path.join(table, "counts"), T.StructType.fromDDL(COUNT_TYPES)).groupBy(*COUNT_KEY).agg(F.sum("n").alias("n")).where("n > 0")
+    value, n = F.col("value"), F.col("n")
+    of = lambda measure, x: F.when(F.col("measure") == measure, x)
+    times = lambda measure: F.coalesce(F.sum(of(measure, n)), F.lit(0))
+    mean = lambda measure: F.try_divide(F.sum(of(measure, value.cast("decimal(20,3)") * n)).cast("double"), times(measure).cast("double"))
+    summary = counts.groupBy("course_id", "cmid").agg(
+        times("attempts").alias("attempts"),
+        F.count_if(F.col("measure") == "students").alias("unique_students"),
+        round_half_even(mean("scores"), 2).alias("mean_score_pct"),
+        round_half_even(F.percentile(of("scores", value), F.lit(0.5), F.coalesce(of("scores", n), F.lit(0))), 2).alias("median_score_pct"),
+        percent(F.sum(F.when((F.col("measure") == "scores") & (value >= PASS_MARK), n).otherwise(0)), times("scores")).alias("pass_rate_pct"),
+        round_half_even(mean("minutes"), 2).alias("mean_duration_min"),
     )
+    return summary.where("attempts > 0").select(*SUMMARY_COLUMNS)
 
 
 # --------------------------------------------------------------------------- forum posts per day
