@@ -7,7 +7,7 @@ splits pointers to them into smaller, equal and larger ones at one word after an
 the size of an equal partition is the count of a phrase, and partitions too small to
 hold a frequent phrase are given up unsorted.  A count by hash gives up most of them at once.
 
-Words that are rare in the whole corpus are left out before anything is sent.  Two words that start very many suffixes would crowd their part.  Their suffixes are
+Two words that start very many suffixes would crowd their part.  Their suffixes are
 spread by all four words, and the counts of the parts are added up.
 """
 
@@ -27,12 +27,10 @@ LONGEST = 4  # words of a phrase
 LEAST = 30  # occurrences of a frequent phrase
 TOP = 2000  # phrases listed for each language
 COVERED = 80  # per cent of a phrase's occurrences inside one longer phrase that make it a mere piece of that
-BLOCK_BYTES = 8_000_000  # of text whose suffixes a task packs at a time
-PART_WORDS = 2_000_000  # suffixes of a part, about
+BLOCK_BYTES = 16_000_000  # of text whose suffixes a task packs at a time
+PART_WORDS = 4_000_000  # suffixes of a part, about
 LEAST_COMMON = 16  # occurrences of two words in a block that may be common in the corpus
 MOST_COMMON = 100_000  # pairs of words that may be spread; bounds what is sent to all tasks
-WORD_BITS = 26  # of the hash that frequent words are marked by: 8 MB for every task, at any size
-BITMAP = 1 << 15  # marks in one of Spark's bitmaps
 BUCKET_BITS = 22  # of the hash that phrases are counted by before they are sorted
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd constant that spreads bits
 UNDETERMINED = "und"
@@ -101,32 +99,20 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _counted(lang, pc.binary_join_element_wise(*both, pa.scalar(" ", names.type)), 2, n[common])
 
 
-def frequent_words(words: DataFrame) -> np.ndarray:
-    """Bits set at the hashes of the column ``phrase``."""
-    place = F.shiftrightunsigned(F.xxhash64("phrase"), 64 - WORD_BITS)
-    maps = words.groupBy((place / BITMAP).cast("int").alias("at")).agg(F.bitmap_construct_agg(place % BITMAP).alias("bits"))
-    marks = np.zeros((1 << WORD_BITS) // 8, np.uint8)
-    for r in maps.collect():
-        marks[r["at"] * BITMAP // 8 :][: BITMAP // 8] = np.frombuffer(r["bits"], np.uint8)
-    return marks
-
-
-def pack_suffixes(batches: Iterator[pa.RecordBatch], parts: int, spread: dict[str, list[str]], marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+def pack_suffixes(batches: Iterator[pa.RecordBatch], parts: int, spread: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
     """Each block's suffixes by the part they belong to: ``lang, part, names, suffixes, counts``.
 
-    Words that ``marks`` shows to be rare end a piece, as no frequent phrase has them.
-
     ``names`` are the words that the part's suffixes have, ``suffixes`` places among
-    them in the smallest type that holds their number.  A row needs a suffix, so there are never more rows than those.  Suffixes
-    that start with a pair of ``spread`` go to parts numbered from ``parts`` on.
+    them in the smallest type that holds their number.  Every row has a suffix, so there
+    are never more rows than suffixes.  Those that start with a pair of ``spread`` go to
+    parts numbered from ``parts`` on.
     """
     import xxhash
+    import zstandard
 
     for lang, names, words in _blocks(batches):
-        hashed = np.array([xxhash.xxh64_intdigest(w, 42) for w in names.to_pylist()], np.uint64)  # as Spark does
-        place = (hashed >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-        frequent = (marks[place >> 3] >> (place & 7).astype(np.uint8)) & 1
-        found, n = suffixes(words * frequent[words], len(names))
+        found, n = suffixes(words, len(names))
+        hashed = np.array([xxhash.xxh64_intdigest(w) for w in names.to_pylist()], np.uint64)
         mixed = hashed[found[0]] * np.uint64(31) + hashed[found[1]]
         pairs = [pc.index_in(pa.array([p.split(" ")[i] for p in spread.get(lang, [])], names.type), names).fill_null(0).to_numpy() for i in (0, 1)]
         common = np.isin(found[0].astype(np.int64) * len(names) + found[1], pairs[0].astype(np.int64) * len(names) + pairs[1])
@@ -136,17 +122,17 @@ def pack_suffixes(batches: Iterator[pa.RecordBatch], parts: int, spread: dict[st
         part = part.astype(np.int64) + parts * common
         order = np.argsort(part, kind="stable")
         own, starts = np.unique(part[order], return_index=True)
-        own_names, packed = [], []
-        for run in np.split(order, starts[1:]):
+        rows, squeeze = [], zstandard.ZstdCompressor(level=1).compress
+        for p, run in zip(own, np.split(order, starts[1:])):
             used, places = np.unique(found[:, run], return_inverse=True)
             ended = int(used[0] > 0)  # place 0 stays free for the end of a piece
             used = used[1 - ended :]
-            own_names.append(names.take(pa.array(used)).cast(pa.string()))
-            packed.append(((places + ended).astype(np.min_scalar_type(len(used))).tobytes(), n[run].astype(np.int32).tobytes()))
-        if packed:
-            lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, own_names)], dtype=np.int32), pa.concat_arrays(own_names))
-            columns = [pa.repeat(lang, len(own)), pa.array(own), lists, *[pa.array(c, pa.binary()) for c in zip(*packed)]]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "part", "names", "suffixes", "counts"])
+            own_names = "\n".join(names.take(pa.array(used)).to_pylist()).encode("utf-8")
+            smallest = (places + ended).astype(np.min_scalar_type(len(used)))
+            rows.append((lang, p, squeeze(own_names), squeeze(smallest.tobytes()), squeeze(n[run].astype(np.int32).tobytes())))
+        if rows:
+            types = (pa.string(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), types)), ["lang", "part", "names", "suffixes", "counts"])
 
 
 def without_rare(found: np.ndarray, counts: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -189,13 +175,16 @@ def frequent_prefixes(found: np.ndarray, counts: np.ndarray, least: list[int]) -
 
 def count_part(rows: pa.Table, parts: int, least: int) -> pa.Table:
     """``lang, phrase, size, a`` of a part's phrases from the rows that all blocks sent it."""
-    lists = rows["names"].combine_chunks()
-    distinct, sizes = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy()
+    import zstandard
+
+    unpack = zstandard.ZstdDecompressor().decompress
+    names = [pc.split_pattern(pa.array([unpack(w.as_py()).decode("utf-8")], pa.large_string()), "\n").values for w in rows["names"]]
+    distinct = pa.concat_arrays(names).dictionary_encode()
     blocks = []
-    for own, packed in zip(np.split(distinct.indices.to_numpy() + 1, np.cumsum(sizes)[:-1]), rows["suffixes"]):
-        places = np.frombuffer(packed.as_buffer(), np.min_scalar_type(len(own)))
+    for own, packed in zip(np.split(distinct.indices.to_numpy() + 1, np.cumsum([len(w) for w in names])[:-1]), rows["suffixes"]):
+        places = np.frombuffer(unpack(packed.as_py()), np.min_scalar_type(len(own)))
         blocks.append(np.append(0, own).astype(np.int32)[places].reshape(LONGEST, -1))
-    counts = np.concatenate([np.frombuffer(c.as_buffer(), np.int32) for c in rows["counts"]]).astype(np.int64)
+    counts = np.concatenate([np.frombuffer(unpack(c.as_py()), np.int32) for c in rows["counts"]]).astype(np.int64)
     # In parts that share a pair of words only whole suffixes are counted to the end.
     wanted = [least] * LONGEST if rows["part"][0].as_py() < parts else [1] * (LONGEST - 1) + [least]
     found, counts = without_rare(np.concatenate(blocks, axis=1), counts, wanted)
@@ -223,8 +212,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, part_words: int = PART_WO
     for r in words.where((F.col("size") == 2) & (F.col("a") >= crowd)).collect():
         spread.setdefault(r["lang"], []).append(r["phrase"])
 
-    marks = frequent_words(words.where((F.col("size") == 1) & (F.col("a") >= least)))
-    packed = texts.mapInArrow(lambda batches: pack_suffixes(batches, parts, spread, marks), "lang string, part long, names array<string>, suffixes binary, counts binary")
+    packed = texts.mapInArrow(lambda batches: pack_suffixes(batches, parts, spread), "lang string, part long, names binary, suffixes binary, counts binary")
     found = packed.groupBy("lang", "part").applyInArrow(lambda rows: count_part(rows, parts, least), COUNTED)
     frequent = total(found).unionByName(words.where("size = 1")).where(F.col("a") >= least)
     return stored(frequent, "phrase-counts"), sizes
