@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
+import hashlib
 import os
+import pathlib
 import tempfile
 
 from compare import diff
 from pyspark.sql import functions as F
 
+from coursepulse import jobs
 from coursepulse.sources import csv_files as csv
 from coursepulse.sources.store import FactStore, export_resumable
 
@@ -209,3 +213,22 @@ def test_only_folders_of_this_run_are_removed(spark):
     assert not os.path.exists(path)
     with pytest.raises(ValueError):
         remove_run_dir(spark, tempfile.mkdtemp(prefix="kept-"))
+
+
+def test_summary_files_by_course_and_forum(spark, raw, tmp_path):
+    raw.add("selections", course_id=3, forum="9,10")
+    for cmid, instance in ((9, 1), (10, 2)):
+        raw.add("course_modules", course_id=3, section=1, seq=cmid, cmid=cmid, modname="forum", instance=instance, name="F")
+        raw.add("activity_settings", course_id=3, kind="forum", seq=cmid, instance=instance, name="F")
+    for post, (forum, user) in enumerate([(1, 7), (1, 7), (1, 8), (2, 7)]):
+        raw.add("forum_post_log", course_id=3, forumid=forum, discussionid=forum, postid=post, parent=0, userid=user, timecreated=5, subject="s", fetched_at=dt.datetime(2026, 1, 1))
+    shared = spark.conf.get("coursepulse.output.dir")
+    spark.conf.set("coursepulse.output.dir", str(tmp_path))
+    lines = jobs.write_summary_csv(spark, raw.write()).collect()
+    spark.conf.set("coursepulse.output.dir", shared)
+    names = {7: "u_" + hashlib.sha256(b"test-salt7").hexdigest()[:12], 8: "u_" + hashlib.sha256(b"test-salt8").hexdigest()[:12]}
+    both = sorted(names.values())
+    assert sorted(map(tuple, lines)) == [(3, "forum_10_summary", 1, names[7], 10), (3, "forum_9_summary", 1, both[0], 9), (3, "forum_9_summary", 2, both[1], 9)]
+    written = {f.name: f.read_bytes().decode("utf-8-sig").split() for f in pathlib.Path(tmp_path).rglob("3/*.csv")}
+    posts = {names[7]: 2, names[8]: 1}
+    assert written == {"forum_9_summary.csv": ["anon_user,posts", *[f"{u},{posts[u]}" for u in both]], "forum_10_summary.csv": ["anon_user,posts", f"{names[7]},1"]}
