@@ -3,7 +3,9 @@
 Every paragraph is turned into hashed words and word pairs and scored by a sparse
 logistic regression over licence families and "no notice".  The probability a family
 must reach is set on held-out paragraphs; a notice below it is reported as of unknown
-family.  A prediction is confirmed by comparing the paragraph with the family's wordings.
+family.  A prediction is confirmed by comparing the paragraph with the family's wordings,
+by the words and word pairs that no other family uses: an unknown licence often shares
+the rest with a known one.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ NONE, UNKNOWN = "none", "unknown"
 FEATURES = 1 << 15
 MAX_PLAIN_DOCUMENTS = 1000  # documents whose paragraphs serve as examples without a notice
 FALSE_SHARE = 0.001  # of held-out paragraphs without a notice that may pass as a family
-CONFIRMED = 0.5  # share of a wording's word pairs that a confirmed paragraph has
+CONFIRMED = 0.5  # share of a wording's own words and pairs that a confirmed paragraph has
 CUE = r"(?i)licen[sc]|copyright|©|rights reserved|public domain|creative commons|permission"
 
 # How each family is usually announced.
@@ -102,6 +104,14 @@ def _wordings(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def own_grams(spark: SparkSession) -> DataFrame:
+    """``family, wordings``: for each wording of a family, its words and pairs that no other family has."""
+    grams = _wordings(spark).select("family", "text", F.explode(word_pairs(F.col("text"))).alias("gram"))
+    own = grams.groupBy("gram").agg(F.min("family").alias("first"), F.max("family").alias("last")).where("first = last")
+    by_wording = grams.join(own, "gram").groupBy("family", "text").agg(F.collect_set("gram").alias("grams"))
+    return by_wording.groupBy("family").agg(F.collect_list("grams").alias("wordings"))
+
+
 @dataclass
 class LicenseClassifier:
     """A fitted model, its classes in order, and the least probability of a named family."""
@@ -121,7 +131,8 @@ def train(docs: DataFrame, max_plain_documents: int = MAX_PLAIN_DOCUMENTS) -> Li
     tokens = F.split("text", " ")
     gaps = lambda words: F.transform(F.sequence(F.lit(-1), F.size(words) - 1), lambda k: F.array_join(F.filter(words, lambda w, i: i != k), " "))
     notices = _wordings(spark).select("family", F.explode(let(tokens, gaps)).alias("text")).where("text != ''")
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_plain_documents)
+    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_plain_documents).distinct()
+    sample = docs.select("doc_id", "text").join(picked, "doc_id", "left_semi").limit(max_plain_documents)
     plain = paragraphs(sample).where(~F.col("text").rlike(CUE)).select(F.lit(NONE).alias("family"), "text")
     label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1
     rows = notices.unionByName(plain).select(label.cast("double").alias("label"), "text")
@@ -136,8 +147,8 @@ def train(docs: DataFrame, max_plain_documents: int = MAX_PLAIN_DOCUMENTS) -> Li
 def find_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
     """``doc_id, paragraph, family, probability, similarity, confirmed`` for each paragraph with a notice.
 
-    ``similarity`` is the largest share of a wording's words and pairs that the
-    paragraph has.  ``family`` is "unknown" where no family is probable enough or the
+    ``similarity`` is the largest share that the paragraph has of a wording's words and
+    pairs that no other family uses.  ``family`` is "unknown" where no family is probable enough or the
     wordings do not confirm it.  Texts that are NULL or without letters give no rows;
     repeated rows repeat theirs.
     """
@@ -146,7 +157,7 @@ def find_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
     families = F.slice("p", 2, len(classifier.classes) - 1)
     likely = scored.withColumn("probability", F.array_max(families))
     likely = likely.withColumn("family", F.get(F.array(*map(F.lit, classifier.classes[1:])), F.array_position(families, F.col("probability")).cast("int") - 1))
-    known = _wordings(docs.sparkSession).groupBy("family").agg(F.collect_list(word_pairs(F.col("text"))).alias("wordings"))
+    known = stored(own_grams(docs.sparkSession), "license-wordings")
     shares = F.transform("wordings", lambda w: F.size(F.array_intersect(w, F.col("grams"))) / F.size(w))
     compared = likely.join(known, "family").withColumn("similarity", F.array_max(shares))
     confirmed = (F.col("probability") >= classifier.threshold) & (F.col("similarity") >= CONFIRMED)
