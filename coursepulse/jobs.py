@@ -16,6 +16,7 @@ import logging
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import reduce
 from typing import TypeVar
 
@@ -30,7 +31,7 @@ from coursepulse.plans import analyses as A
 from coursepulse.plans import charts as C
 from coursepulse.plans import findings
 from coursepulse.plans import reports as R
-from coursepulse.plans.exports import FACT_COLUMNS, FACT_TYPES, CourseExport
+from coursepulse.plans.exports import FACT_COLUMNS, FACT_TYPES, FETCH_LOGS, CourseExport
 from coursepulse.plans.quarantine import bad_records
 from coursepulse.plans.requests import argument_text, as_requests, open_calls
 from coursepulse.plans.requests import course_fetch_requests as fetch_requests
@@ -187,16 +188,26 @@ def run_course_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.export_report(materialize(audit, os.path.join(new_run_dir(spark, "course_export"), "audit")))
 
 
-def refresh_course_export(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def refresh_course_export(spark: SparkSession, tables_dir: str, root: str | None = None, since: datetime | None = None) -> DataFrame:
     """Bring the stored facts of all kinds up to date with the raw tables; reports the changes per activity.
 
     Only activities whose rows changed are written; a second refresh changes nothing.
+
+    ``since`` is the latest fetch that the stores hold.  Quizzes and forums without
+    records fetched after it are then neither rebuilt nor compared; changed enrolments,
+    settings or selections reach their stored facts with the next refresh without
+    ``since``.  The other kinds are always compared: grades, results and entries have
+    no fetch time.
     """
     export, staged = course_export(spark, tables_dir), new_run_dir(spark, "refresh")
 
     def refresh(kind: str) -> DataFrame:
-        facts = materialize(export.facts(kind), os.path.join(staged, kind))
-        return fact_store(spark, kind, root).refresh(facts, run_id="refresh").select(F.lit(kind).alias("kind"), "*")
+        current, touched = export, None
+        if since is not None and kind in FETCH_LOGS:
+            touched = materialize(export.fetched_activities(kind, since), os.path.join(staged, f"{kind}-touched"))
+            current = export.narrowed(kind, touched)
+        facts = materialize(current.facts(kind), os.path.join(staged, kind))
+        return fact_store(spark, kind, root).refresh(facts, "refresh", touched).select(F.lit(kind).alias("kind"), "*")
 
     return reduce(DataFrame.unionByName, run_together({kind: (lambda k=kind: refresh(k)) for kind in KINDS}).values())
 

@@ -15,6 +15,8 @@ and their rows are never grouped together.
 
 from __future__ import annotations
 
+from copy import copy
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -91,6 +93,13 @@ FACT_COLUMNS = {
 }
 
 
+# Logs whose new rows alone say which activities of a kind have new facts: table, activity and record columns.
+FETCH_LOGS = {
+    "quiz": ("quiz_attempt_log", "quizid", "attemptid"),
+    "forum": ("forum_post_log", "forumid", "postid"),
+}
+
+
 class CourseExport:
     """The export of one landing folder with one salt and one time zone.
 
@@ -122,6 +131,28 @@ class CourseExport:
     def selected(self, kind: str) -> DataFrame:
         return self.activities.where(F.col("kind") == kind).drop("kind")
 
+    def fetched_activities(self, kind: str, since: datetime) -> DataFrame:
+        """``course_id, cmid`` of the selected activities with records fetched after ``since`` or at an unknown time.
+
+        A record that moved counts for every activity it was ever logged in.
+        """
+        table, instance, record = FETCH_LOGS[kind]
+        log = getattr(self.tables, table)
+        fetched = log.where(F.coalesce(F.col("fetched_at") > F.lit(since), F.lit(True))).select(F.col(record).alias("_record")).distinct()
+        places = log.join(fetched, F.col(record).eqNullSafe(F.col("_record")), "left_semi").select("course_id", F.col(instance).alias("instance"))
+        return self.selected(kind).join(places, ["course_id", "instance"], "left_semi").select("course_id", "cmid").distinct()
+
+    def narrowed(self, kind: str, activities: DataFrame) -> CourseExport:
+        """This export for only the given activities (``course_id, cmid``) of a kind, from only their records."""
+        table, instance, record = FETCH_LOGS[kind]
+        export, log = copy(self), getattr(self.tables, table)
+        export.activities = self.activities.where(F.col("kind") == kind).join(activities, ["course_id", "cmid"], "left_semi")
+        places = export.activities.select("course_id", F.col("instance").alias(instance))
+        records = log.join(places, ["course_id", instance], "left_semi").select(F.col(record).alias("_record")).distinct()
+        export.tables = copy(self.tables)
+        setattr(export.tables, table, log.join(records, F.col(record).eqNullSafe(F.col("_record")), "left_semi"))
+        return export
+
     def listed(self, kind: str, id_name: str, name_as: str) -> DataFrame:
         """Selected activities of a kind that have a listing record; name from the listing."""
         listing = listing_of(self.tables.activity_settings, kind).select(

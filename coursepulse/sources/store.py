@@ -98,30 +98,45 @@ class FactStore:
             return self.spark.createDataFrame([], self.schema)
         return self._facts(writes).join(visible, [*ACTIVITY, "write_id"], "left_semi").select(*self.schema.fieldNames())
 
-    def refresh(self, facts: DataFrame, run_id: str) -> DataFrame:
+    def refresh(self, facts: DataFrame, run_id: str, activities: DataFrame | None = None) -> DataFrame:
         """Make the store equal ``facts`` (a stored table), writing only the activities that changed.
 
+        With ``activities`` (``course_id, cmid``), ``facts`` are those activities' rows and
+        no others can have changed: their rows are not read.  Activities are told apart by a
+        digest of their rows; only those that differ are compared row by row.
+
         Returns ``course_id, cmid, rows_before, rows_after, added, removed`` per activity with
         rows before or after.  Equal rows are matched one to one; a changed row counts as
         one removed and one added.
         """
+        checkpoint_dir(self.spark)
         columns = self.schema.fieldNames()
-        sides = self.read().withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(
-            facts.select(*columns).withColumns({"_old": F.lit(0), "_new": F.lit(1)})
+        before, facts = self.read(activities), facts.select(*columns)
+        digests = _digests(before, columns, "old").join(_digests(facts, columns, "new"), ACTIVITY, "full").checkpoint()
+        same = F.col("old").eqNullSafe(F.col("new"))
+        changed = digests.where(~same).select(*ACTIVITY)
+        kept = digests.where(same).select(*ACTIVITY, F.col("old.rows").alias("rows"))
+        if activities is not None:
+            others = self.current().where(F.col("rows") > 0).join(activities, ACTIVITY, "left_anti")
+            kept = kept.unionByName(others.select(*ACTIVITY, "rows"))
+        unchanged = kept.select(
+            *ACTIVITY, F.col("rows").alias("rows_before"), F.col("rows").alias("rows_after"), F.lit(0).alias("added"), F.lit(0).alias("removed")
         )
-        rows = sides.groupBy(*columns).agg(F.sum("_old").alias("old"), F.sum("_new").alias("new"))
-        changes = rows.groupBy(*ACTIVITY).agg(
+        changes = unchanged.unionByName(self._row_changes(before, facts, changed)).checkpoint()
+        if not changed.isEmpty():
+            self.write_activities(facts.join(changed, ACTIVITY, "left_semi"), changed, run_id)
+        return changes
+
+    def _row_changes(self, before: DataFrame, after: DataFrame, changed: DataFrame) -> DataFrame:
+        """Rows added to and removed from each of the ``changed`` activities."""
+        sides = before.withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(after.withColumns({"_old": F.lit(0), "_new": F.lit(1)}))
+        rows = sides.join(changed, ACTIVITY, "left_semi").groupBy(*self.schema.fieldNames()).agg(F.sum("_old").alias("old"), F.sum("_new").alias("new"))
+        return rows.groupBy(*ACTIVITY).agg(
             F.sum("old").alias("rows_before"),
             F.sum("new").alias("rows_after"),
             F.sum(F.greatest(F.col("new") - F.col("old"), F.lit(0))).alias("added"),
             F.sum(F.greatest(F.col("old") - F.col("new"), F.lit(0))).alias("removed"),
         )
-        checkpoint_dir(self.spark)
-        changes = changes.checkpoint()
-        changed = changes.where("added + removed > 0").select(*ACTIVITY)
-        if not changed.isEmpty():
-            self.write_activities(facts.select(*columns).join(changed, ACTIVITY, "left_semi"), changed, run_id)
-        return changes
 
     def copy_without(self, users: DataFrame, target: FactStore, run_id: str) -> DataFrame:
         """Copy the current rows to an empty store, except those of ``users`` (``anon_user``).
@@ -136,6 +151,13 @@ class FactStore:
         return before.join(kept, ACTIVITY).select(*ACTIVITY, (F.col("before") - F.col("kept")).alias("removed"), "kept")
 
 
+def _digests(facts: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """Per activity, the number of its rows and two order-free sums of their hashes, as one struct ``name``."""
+    hashed = facts.select(*ACTIVITY, F.xxhash64(*columns).alias("_hash"))
+    sums = F.struct(F.count("*").alias("rows"), F.bit_xor("_hash").alias("mixed"), F.sum(F.shiftright("_hash", 32)).alias("total"))
+    return hashed.groupBy(*ACTIVITY).agg(sums.alias(name))
+
+
 def activity_batches(activities: DataFrame, batches: int) -> Callable[[int], DataFrame]:
     """Split activities into ``batches`` stable groups by a hash of their key."""
     bucket = F.pmod(F.xxhash64("course_id", "cmid"), F.lit(batches))

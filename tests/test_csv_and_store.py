@@ -175,6 +175,52 @@ def test_refresh_writes_only_what_changed(spark):
     assert store.manifest().where("run_id = 'third'").count() == 0
 
 
+def test_refresh_of_some_activities_reads_no_others(spark):
+    schema = "course_id long, cmid long, attemptid long"
+    store = new_store(spark, "partial", schema)
+    for cmid in (10, 11, 12):
+        rows = spark.createDataFrame([(1, cmid, cmid), (1, cmid, 99)], schema)
+        store.write_activities(rows, rows.select("course_id", "cmid"), f"run-{cmid}")
+    touched = spark.createDataFrame([(1, 10), (1, 11)], "course_id long, cmid long")
+    now = spark.createDataFrame([(1, 10, 10), (1, 11, 11), (1, 11, 99)], schema)
+    untouched = store.current().where("cmid = 12").first().write_id
+    for file in pathlib.Path(store.facts_path, f"write_id={untouched}").rglob("*.parquet"):
+        file.write_bytes(b"made up for the test: reading this file fails")
+    changes = {r.cmid: (r.rows_before, r.rows_after, r.added, r.removed) for r in store.refresh(now, "second", touched).collect()}
+    assert changes == {10: (2, 1, 0, 1), 11: (2, 2, 0, 0), 12: (2, 2, 0, 0)}
+    assert {r.cmid: r.run_id for r in store.current().collect()} == {10: "second", 11: "run-11", 12: "run-12"}
+
+
+def test_refresh_since_a_fetch_rebuilds_what_new_records_touch(spark, raw):
+    """Quiz 2 gets a new attempt, and one attempt moves from quiz 3 to quiz 4; quizzes 1 and 5 get nothing."""
+    raw.add("selections", course_id=3, quiz="1,2,3,4,5")
+    raw.add("enrolments", course_id=3, userid=7, seq=1)
+    for n in range(1, 6):
+        raw.add("course_modules", course_id=3, section=1, seq=n, cmid=n, modname="quiz", instance=10 + n, name="Q")
+    attempt = lambda quiz, number, day: raw.add(
+        "quiz_attempt_log", course_id=3, quizid=quiz, userid=7, attemptid=number, state="finished", fetched_at=dt.datetime(2026, 1, day)
+    )
+    for quiz in (11, 12, 13, 14):
+        attempt(quiz, quiz, 1)
+    root = tempfile.mkdtemp(prefix="stores-since-")
+    export = jobs.course_export(spark, raw.write())
+    for kind in jobs.KINDS:
+        jobs.store_facts(spark, export, kind, root)
+    attempt(12, 20, 3)
+    attempt(14, 13, 3)
+    raw.folder = tempfile.mkdtemp(prefix="raw-later-")
+    tables, since = raw.write(), dt.datetime(2026, 1, 2)
+    export = jobs.course_export(spark, tables)
+    touched = export.fetched_activities("quiz", since)
+    assert sorted(r.cmid for r in touched.collect()) == [2, 3, 4]
+    changes = jobs.refresh_course_export(spark, tables, root, since).collect()
+    assert {r.cmid: (r.rows_before, r.rows_after, r.added, r.removed) for r in changes} == {1: (1, 1, 0, 0), 2: (1, 2, 1, 0), 3: (1, 0, 0, 1), 4: (1, 2, 1, 0)}
+    store = jobs.fact_store(spark, "quiz", root)
+    assert sorted(map(str, store.read().collect())) == sorted(map(str, export.facts("quiz").collect()))
+    assert {r.cmid for r in store.current().where("run_id = 'refresh'").collect()} == {2, 3, 4}
+    assert all(r.added == r.removed == 0 for r in jobs.refresh_course_export(spark, tables, root).collect())
+
+
 def test_copy_leaves_erased_users_behind(spark):
     schema = "course_id long, cmid long, anon_user string"
     store, target = new_store(spark, "full", schema), new_store(spark, "clean", schema)
