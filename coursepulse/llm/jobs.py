@@ -105,9 +105,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: secrets of the base kinds counted and digested, and the spans of all kinds."""
+    """Per document: secrets of the base kinds counted and digested, and the spans of all kinds.
+
+    If the session names a ledger folder (``coursepulse.secrets.ledger``), texts scanned by
+    an earlier run are not scanned again.
+    """
     texts = read_table(spark, tables_dir, "documents").select(F.col("doc_id").alias("path"), "text")
-    found = secret_scan.findings_by_path(secret_scan.scan_versions(texts))
+    folder = spark.conf.get(secret_scan.LEDGER_KEY, None)
+    ledger = secret_scan.update_ledger(texts, folder) if folder else secret_scan.scan_versions(texts)
+    found = secret_scan.findings_by_path(ledger, ledger.latest)
     base = F.filter("spans", lambda s: s["rank"] < len(secret_scan.BASE_RULES))
     kinds = F.array(*[F.lit(r.kind) for r in secret_scan.RULES])
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["end"])), ",")

@@ -2,18 +2,21 @@
 
 A ledger addresses each historical version of a text by its hash.  A run scans
 only pairs of content and rule version that no earlier run has seen, and findings
-are joined back to every path that ever held the content.
+are joined back to every path that ever held the content.  ``update_ledger`` keeps
+the ledger in a folder, where the next run finds it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coursepulse.llm.tables import stored
+from coursepulse.sources.tables import read_if_there
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,7 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", least=18),
     Rule("hex", "[0-9a-f]{16,}"),
 )
+LEDGER_KEY = "coursepulse.secrets.ledger"  # session setting: the folder that keeps the ledger between runs
 RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
@@ -46,12 +50,25 @@ RULES = (
 
 @dataclass
 class Ledger:
-    """``versions`` (path, blob), ``scanned`` (blob, kind, version) and ``findings`` (also start, end)."""
+    """``versions`` (path, blob), ``scanned`` (blob, kind, version) and ``findings`` (also start, end).
+
+    ``latest`` holds the versions that the last run was given.
+    """
 
     versions: DataFrame
     scanned: DataFrame
     findings: DataFrame
     rules: Sequence[Rule] = field(default=RULES)
+    latest: DataFrame | None = None
+
+    def joined(self, earlier: Ledger) -> Ledger:
+        return Ledger(
+            self.versions.unionByName(earlier.versions).distinct(),
+            self.scanned.unionByName(earlier.scanned),
+            self.findings.unionByName(earlier.findings).distinct(),
+            self.rules,
+            self.latest,
+        )
 
 
 def _matches(text: Column, rule: Rule) -> Column:
@@ -71,15 +88,17 @@ def scan_versions(texts: DataFrame, rules: Sequence[Rule] = RULES, earlier: Ledg
     paths but are not scanned again; rows without path are scanned under a NULL path.
     Positions count code points from 0, end exclusive.
     """
+    found = _new_entries(texts, rules, earlier)
+    return found if earlier is None else found.joined(earlier)
+
+
+def _new_entries(texts: DataFrame, rules: Sequence[Rule], earlier: Ledger | None) -> Ledger:
+    """What ``texts`` add to the earlier ledger: their versions, and scans and findings of unseen pairs."""
     hashed = texts.select("path", F.coalesce("text", F.lit("")).alias("text")).withColumn("blob", F.sha2("text", 256))
-    versions = hashed.select("path", "blob").distinct()
-    if earlier is not None:
-        versions = versions.unionByName(earlier.versions).distinct()
-    versions = stored(versions, "secret-versions")
+    versions = stored(hashed.select("path", "blob").distinct(), "secret-versions")
 
     current = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])
-    here = versions if earlier is None else hashed.select("path", "blob").distinct()
-    pairs = here.groupBy("blob").agg(F.min(F.struct("path")).alias("one")).select("blob", "one.path", F.explode(current).alias("r"))
+    pairs = versions.groupBy("blob").agg(F.min(F.struct("path")).alias("one")).select("blob", "one.path", F.explode(current).alias("r"))
     pairs = pairs.select("blob", "path", "r.kind", "r.version")
     if earlier is not None:
         pairs = pairs.join(earlier.scanned, ["blob", "kind", "version"], "left_anti")
@@ -107,13 +126,40 @@ def scan_versions(texts: DataFrame, rules: Sequence[Rule] = RULES, earlier: Ledg
 
     versions_of = F.create_map(*[x for r in rules for x in (F.lit(r.kind), F.lit(r.version))])
     scanned = unseen.select("blob", F.explode("kinds").alias("kind")).withColumn("version", versions_of[F.col("kind")])
-    if earlier is not None:
-        findings, scanned = findings.unionByName(earlier.findings), scanned.unionByName(earlier.scanned)
-    return Ledger(versions, stored(scanned, "secret-scanned"), stored(findings, "secret-findings"), rules)
+    return Ledger(versions, stored(scanned, "secret-scanned"), stored(findings, "secret-findings"), rules, versions)
+
+
+def open_ledger(spark: SparkSession, folder: str, path_type: str = "string", rules: Sequence[Rule] = RULES) -> Ledger:
+    """The ledger kept in ``folder``, empty if there is none yet; ``path_type`` is the type of its paths."""
+    schemas = {
+        "versions": f"path {path_type}, blob string",
+        "scanned": "blob string, kind string, version int",
+        "findings": "blob string, kind string, version int, start long, end long",
+    }
+    tables = {}
+    for name, ddl in schemas.items():
+        schema = StructType.fromDDL(ddl)
+        table = read_if_there(spark, f"{folder.rstrip('/')}/{name}", schema)
+        tables[name] = spark.createDataFrame([], schema) if table is None else table.distinct()
+    return Ledger(**tables, rules=rules)
+
+
+def update_ledger(texts: DataFrame, folder: str, rules: Sequence[Rule] = RULES) -> Ledger:
+    """``scan_versions`` on top of the ledger kept in ``folder``, which grows by what is new.
+
+    Scans are noted after their findings are written, so a run that stops half-way costs
+    a repeated scan and loses no finding.  One run at a time may update a ledger.
+    """
+    spark, path_type = texts.sparkSession, texts.schema["path"].dataType.simpleString()
+    earlier = open_ledger(spark, folder, path_type, rules)
+    new = _new_entries(texts, rules, earlier)
+    for name, rows in (("versions", new.versions.subtract(earlier.versions)), ("findings", new.findings), ("scanned", new.scanned)):
+        rows.write.mode("append").parquet(f"{folder.rstrip('/')}/{name}")
+    return replace(open_ledger(spark, folder, path_type, rules), latest=new.versions)
 
 
-def findings_by_path(ledger: Ledger) -> DataFrame:
-    """``path, blob, spans`` for every version of every path.
+def findings_by_path(ledger: Ledger, versions: DataFrame | None = None) -> DataFrame:
+    """``path, blob, spans`` for every version of every path, or for the given ``versions`` (such as the latest).
 
     ``spans`` lists (start, rank, end) in order, where ``rank`` is the rule's place
     in the ledger's rules; it is empty where the current rules find nothing.
@@ -122,4 +168,4 @@ def findings_by_path(ledger: Ledger) -> DataFrame:
     ranked = ledger.findings.withColumn("rank", ranks[F.concat_ws(":", "kind", "version")]).where("rank IS NOT NULL")
     spans = ranked.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end"))).alias("spans"))
     none = F.array().cast("array<struct<start:bigint,rank:int,end:bigint>>")
-    return ledger.versions.join(spans, "blob", "left").select("path", "blob", F.coalesce("spans", none).alias("spans"))
+    return (ledger.versions if versions is None else versions).join(spans, "blob", "left").select("path", "blob", F.coalesce("spans", none).alias("spans"))

@@ -44,7 +44,10 @@ def warc_record(record_id: str, url: str | None, payload: bytes, refers_to: str
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     lines = ["WARC/1.1", f"WARC-Type: {'revisit' if refers_to else 'response'}", f"WARC-Record-ID: <urn:record:{record_id}>", f"WARC-Date: {date}"]
     if url is not None:
-        lines.append(f"WARC-Target-URI: {quote(url, safe=';/?:@&=+$,#%[]!*()~')}")
+        target = quote(url, safe=";/?:@&=+$,#%[]!*()~'")
+        lines.append(f"WARC-Target-URI: {target}")
+        if target != url:  # characters that no URI may hold
+            lines.append(f"X-Original-URL: {quote(url, safe='')}")
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     http += b"Content-Length: %d\r\n\r\n" % len(payload)
     if refers_to:
@@ -72,7 +75,7 @@ def parse_record(data: bytes, at: int = 0) -> tuple[dict, int]:
     payload = data[body:end] if kind == "response" else None
     digest = hashlib.sha1(payload).digest() if payload is not None else base64.b32decode(head["warc-payload-digest"][5:])
     size = len(payload) if payload is not None else int(http["content-length"])
-    url = unquote(head["warc-target-uri"]) if "warc-target-uri" in head else None
+    url = unquote(head["x-original-url"]) if "x-original-url" in head else head.get("warc-target-uri")
     record = {"record_id": name("warc-record-id"), "url": url, "record_type": kind, "refers_to": name("warc-refers-to")}
     return record | {"payload_bytes": size, "payload_digest": digest.hex(), "payload": payload}, end + 4
 
@@ -211,4 +214,5 @@ def with_references(pages: DataFrame, least: int = MIN_SHARED_BYTES) -> DataFram
     groups = keyed.where("_digest IS NOT NULL").groupBy("_digest").agg(F.max("record_id").alias("_holder"), F.count("*").alias("n"))
     groups = stored(groups.where("n > 1").drop("n"), "warc-equal-payloads")
     refers_to = F.when(F.col("record_id").eqNullSafe(F.col("_holder")), None).otherwise(F.col("_holder"))
-    return keyed.join(groups, "_digest", "left").select("record_id", "url", "payload", refers_to.alias("refers_to"))
+    unshared = F.concat(F.lit("-"), F.xxhash64("record_id", "url"))  # equals no digest; NULL keys would all meet in one task
+    return keyed.withColumn("_digest", F.coalesce("_digest", unshared)).join(groups, "_digest", "left").select("record_id", "url", "payload", refers_to.alias("refers_to"))
