@@ -122,6 +122,8 @@ def items_hit(docs: DataFrame, windows: DataFrame) -> DataFrame:
         F.array_distinct("overlap.hits.passage").alias("passages"),
     )
     hits = rows.select("row", "doc_id", "n_words", "n_hit", F.explode_outer("passages").alias("passage"))
+    no_passage = F.concat(F.lit("-"), F.col("row"))  # equals no passage; NULL keys would all meet in one task
+    hits = hits.withColumn("passage", F.coalesce("passage", no_passage))
     named = hits.join(windows.select("passage", F.col("item_id").cast("string").alias("item")).distinct(), "passage", "left")
     grouped = named.groupBy("row", "doc_id", "n_words", "n_hit").agg(F.sort_array(F.collect_set("item")).alias("items"))
     return grouped.drop("row")

@@ -9,6 +9,7 @@ crosses.  Neighbours have similar sizes, so the words taken come close to target
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,8 +61,10 @@ def with_copies(docs: DataFrame, seed: int = SEED, **mix) -> DataFrame:
     the document: its source's target over its source's size, rounded down or up.  The same
     input gives the same copies again; ties are ordered by doc_id, and rows equal in
     size and doc_id are interchangeable.  Sources without words have target 0 and
-    give nothing.  ``mix`` goes to ``source_targets``.
+    give nothing.  Columns of ``docs`` with the name of a new column are replaced.
+    ``mix`` goes to ``source_targets``.
     """
+    docs = docs.drop("source_size", "target", "copies")
     size = F.coalesce("size", F.lit(0))
     lanes = LANES + docs.count() // LANE_ROWS
     laid = docs.withColumns(
@@ -94,9 +97,11 @@ def with_copies(docs: DataFrame, seed: int = SEED, **mix) -> DataFrame:
 def mix_sources(docs: DataFrame, seed: int = SEED, **mix) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as taken, with its number in ``copy`` (from 1).
 
-    All columns of ``docs`` stay; if one is named ``copy``, the number goes to ``copy_number``.
+    All columns of ``docs`` stay; if one is named ``copy``, the number goes to ``copy_number``,
+    or to the first of ``copy_number_2``, ``copy_number_3`` and so on that is free.
     """
     rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
     taken = with_copies(rows, seed, **mix).where("copies > 0")
-    number = "copy_number" if "copy" in docs.columns else "copy"
+    names = chain(["copy", "copy_number"], (f"copy_number_{i}" for i in count(2)))
+    number = next(name for name in names if name not in docs.columns)
     return taken.select("row.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias(number))

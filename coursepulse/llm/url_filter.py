@@ -61,9 +61,11 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def redirect_form(url: Column) -> Column:
     """The form that sites usually redirect a URL to: https, no www or mobile host, no tracking, no fragment.
 
+    A host such as ``m.com`` keeps its first label, which is its name.
+
     NULL where a URL has no host.
     """
-    host = F.regexp_replace(host_of(url), r"^(?:www|m)\.", "")
+    host = F.regexp_replace(host_of(url), r"^(?:www|m)\.(?=[^.]+\.)", "")
     path = F.regexp_replace(path_of(url), r"(?:/index)?(?:\.html?)?/*$", "")
     query = F.regexp_extract(url, r"(\?[^#]*)", 1)
     query = F.regexp_replace(F.regexp_replace(query, TRACKING, ""), r"[?&]$", "")
