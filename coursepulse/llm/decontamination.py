@@ -2,11 +2,12 @@
 
 The benchmark's windows are cut once and sent to all tasks as a hash set keyed by
 three words of each.  A document's positions are tested where they lie, and hits
-are verified against the whole window.  No document text is shuffled.
+are verified against the whole window.  One scan shuffles no document text.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -76,26 +77,38 @@ def with_benchmark_hits(docs: DataFrame, windows: DataFrame, max_windows: int =
     """``docs`` plus ``overlap``: n_words, n_hit (words inside any occurrence of a window) and hits.
 
     ``hits`` lists (start, length, passage) with ``start`` counted in words from 0.
-    NULL texts have no words; an empty benchmark hits nothing.  A benchmark of more
-    than ``max_windows`` distinct windows is scanned in passes of about that many,
-    with the hits so far written in between, so a scan's memory is bounded.
+    NULL texts have no words; an empty benchmark hits nothing.  Each scan holds about
+    ``max_windows`` distinct windows, which bounds its memory.  If there are more, the
+    texts are read again for the others, and only hits are written in between.
     """
+    docs = docs.drop("overlap")
     distinct = stored(windows.select("length", "passage").distinct(), "benchmark-windows")
     lengths = [r["length"] for r in distinct.select("length").distinct().orderBy("length").collect()]  # at most the window's width
     passes = max(1, -(-distinct.count() // max_windows))
-    found = F.array().cast(NO_HITS)
-    for part in range(passes):
-        known = _hash_set(distinct.where(F.pmod(F.xxhash64("passage"), F.lit(passes)) == part))
-        source = F.struct(normal_words(F.col("text")).alias("tokens"), known.alias("buckets"), found.alias("found"))
-        docs = docs.withColumn("overlap", let(source, lambda row: _overlap(row["tokens"], row["buckets"], row["found"], lengths)))
-        found = F.col("overlap")["hits"]
-        if part + 1 < passes:
-            docs = stored(docs, "benchmark-hits")
-    return docs
+    known = lambda part: _hash_set(distinct.where(F.pmod(F.xxhash64("passage"), F.lit(passes)) == part))
+    source = lambda part, found: F.struct(normal_words(F.col("text")).alias("tokens"), known(part).alias("buckets"), found.alias("found"))
+    nothing = F.array().cast(NO_HITS)
+    overlap = lambda found: let(source(0, found), lambda row: _overlap(row["tokens"], row["buckets"], row["found"], lengths)).alias("overlap")
+    if passes == 1:
+        return docs.select("*", overlap(nothing))
+
+    name = F.sha2(F.coalesce("text", F.lit("")), 256)
+    scans = []
+    for part in range(1, passes):
+        hits = let(source(part, nothing), lambda row: _hits(row["tokens"], row["buckets"], row["found"], lengths))
+        scan = docs.select(name.alias("_name"), hits.alias("_hits")).where("size(_hits) > 0").dropDuplicates(["_name"])
+        scans.append(stored(scan, "benchmark-hits"))
+    earlier = reduce(DataFrame.unionByName, scans).groupBy("_name").agg(F.flatten(F.collect_list("_hits")).alias("_hits"))
+    joined = docs.withColumn("_name", name).join(earlier, "_name", "left")
+    return joined.select(*docs.columns, overlap(F.coalesce("_hits", nothing)))
+
+
+def _hits(tokens: Column, buckets: Column, found: Column, lengths: list[int]) -> Column:
+    return F.concat(found, *[_occurrences(tokens, buckets, n) for n in lengths])
 
 
 def _overlap(tokens: Column, buckets: Column, found: Column, lengths: list[int]) -> Column:
-    return let(F.concat(found, *[_occurrences(tokens, buckets, n) for n in lengths]), lambda hits: _measured(tokens, hits))
+    return let(_hits(tokens, buckets, found, lengths), lambda hits: _measured(tokens, hits))
 
 
 def _measured(tokens: Column, hits: Column) -> Column:
