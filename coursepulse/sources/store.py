@@ -2,8 +2,11 @@
 
 Layout under the store folder:
 
-* ``facts/write_id=<w>/course_id=<c>/cmid=<m>/*.parquet`` -- every write goes
-  to a new folder, so a write never touches rows another write made;
+* ``facts/write_id=<w>/activities=<n>/*.parquet`` -- every write goes to a new
+  folder, so a write never touches rows another write made.  It is partitioned by
+  a hash of course and activity: an activity's rows share a folder and lie together
+  in its files, and the number of folders and files follows the size of the facts,
+  not the number of activities;
 * ``manifest/`` -- an append-only Parquet log with one row per activity per
   completed write: ``course_id, cmid, run_id, write_id, rows, sequence``.
 
@@ -23,7 +26,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +35,16 @@ from coursepulse.session import checkpoint_dir
 from coursepulse.sources.tables import read_if_there
 
 ACTIVITY = ["course_id", "cmid"]
+
+# The partition folder of an activity's rows.  Stored writes depend on the number of folders.
+FOLDER = "activities"
+FOLDERS = 16
+
+
+def activity_folder() -> Column:
+    return F.pmod(F.xxhash64(*ACTIVITY), F.lit(FOLDERS)).cast("int")
+
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("course_id", T.LongType()),
@@ -71,7 +84,8 @@ class FactStore:
         """
         write_id = uuid.uuid4().hex
         sequence = (self.manifest().agg(F.max("sequence")).first()[0] or 0) + 1
-        facts.hint("rebalance", *ACTIVITY).write.partitionBy(*ACTIVITY).parquet(f"{self.facts_path}/write_id={write_id}")
+        placed = facts.withColumn(FOLDER, activity_folder()).hint("rebalance", FOLDER).sortWithinPartitions(FOLDER, *ACTIVITY)
+        placed.write.partitionBy(FOLDER).parquet(f"{self.facts_path}/write_id={write_id}")
         written = self._facts([write_id]).groupBy(*ACTIVITY).agg(F.count(F.lit(1)).alias("rows"))
         entries = activities.select(*ACTIVITY).distinct().join(written, ACTIVITY, "left").select(
             *ACTIVITY,
@@ -80,23 +94,23 @@ class FactStore:
             F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
             F.lit(sequence).cast("long").alias("sequence"),
         )
-        entries.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        entries.write.mode("append").parquet(self.manifest_path)
         return write_id
 
     def _facts(self, writes: list[str]) -> DataFrame:
-        schema = T.StructType(list(self.schema.fields) + [T.StructField("write_id", T.StringType())])
+        schema = T.StructType(list(self.schema.fields) + [T.StructField("write_id", T.StringType()), T.StructField(FOLDER, T.IntegerType())])
         paths = [f"{self.facts_path}/write_id={w}" for w in writes]
         return self.spark.read.schema(schema).option("basePath", self.facts_path).parquet(*paths)
 
     def read(self, activities: DataFrame | None = None) -> DataFrame:
         """Current rows of every activity in the store, or of those in ``activities``."""
-        visible = self.current().where(F.col("rows") > 0).select(*ACTIVITY, "write_id")
+        visible = self.current().where(F.col("rows") > 0).select(*ACTIVITY, "write_id", activity_folder().alias(FOLDER))
         if activities is not None:
             visible = visible.join(activities, ACTIVITY, "left_semi")
         writes = [r["write_id"] for r in visible.select("write_id").distinct().collect()]  # one for each export still in use
         if not writes:
             return self.spark.createDataFrame([], self.schema)
-        return self._facts(writes).join(visible, [*ACTIVITY, "write_id"], "left_semi").select(*self.schema.fieldNames())
+        return self._facts(writes).join(visible, [*ACTIVITY, "write_id", FOLDER], "left_semi").select(*self.schema.fieldNames())
 
     def refresh(self, facts: DataFrame, run_id: str, activities: DataFrame | None = None) -> DataFrame:
         """Make the store equal ``facts`` (a stored table), writing only the activities that changed.
