@@ -37,6 +37,8 @@ def course_fetch_requests(export: CourseExport) -> DataFrame:
     active = lambda kind: activities.where(F.col("kind") == kind)
     graded = catalog.listing_of(settings, "assign").select("course_id").distinct()
     forums = listed.where(F.col("kind") == "forum").select("course_id", F.col("instance").alias("forumid"))
+    # One call per quiz and user, by far the most: each quiz counts once, so they need no comparison with each other.
+    attempts = catalog.quiz_attempt_requests(activities.dropDuplicates(["course_id", "kind", "instance"]), tables.roster())
     calls = [
         _calls(tables.selections, ("core_course_get_contents",), "course_id"),
         _calls(named("quiz"), ("core_enrol_get_enrolled_users", "mod_quiz_get_quizzes_by_courses"), "course_id"),
@@ -45,7 +47,6 @@ def course_fetch_requests(export: CourseExport) -> DataFrame:
         _calls(named("forum"), ("mod_forum_get_forums_by_courses",), "course_id"),
         _calls(active("h5pactivity"), ("mod_h5pactivity_get_h5pactivities_by_courses",), "course_id"),
         _calls(active("data"), ("mod_data_get_databases_by_courses",), "course_id"),
-        _calls(catalog.quiz_attempt_requests(activities, tables.roster()), ("mod_quiz_get_user_attempts",), "quizid", "userid"),
         _calls(active("assign"), ("mod_assign_get_submissions",), "instance"),
         *[_calls(listed.where(F.col("kind") == kind), functions, "instance") for kind, functions in ACTIVITY_CALLS.items()],
         _calls(
@@ -54,7 +55,7 @@ def course_fetch_requests(export: CourseExport) -> DataFrame:
             "discussionid",
         ),
     ]
-    return reduce(DataFrame.unionByName, calls).distinct()
+    return reduce(DataFrame.unionByName, calls).distinct().unionByName(_calls(attempts, ("mod_quiz_get_user_attempts",), "quizid", "userid"))
 
 
 # The argument that holds a call's target; listings of whole courses take ``courseids[0]``.

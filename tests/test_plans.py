@@ -31,6 +31,19 @@ def test_plan_has_no_cartesian_product_or_python(spark, data_root, name):
         assert bad not in plan, bad
 
 
+def test_attempt_calls_are_not_compared_with_each_other(spark, raw):
+    """Two modules of one quiz need each user's attempts once; no table of all calls is kept for that."""
+    raw.add("selections", course_id=1, quiz="5,6")
+    for cmid in (5, 6):
+        raw.add("course_modules", course_id=1, section=1, seq=cmid, cmid=cmid, modname="quiz", instance=9, name="Q")
+    raw.add("enrolments", course_id=1, userid=7, seq=0).add("enrolments", course_id=1, userid=7, seq=1)
+    calls = jobs.course_fetch_requests(spark, raw.write())
+    assert [(r.target, r.userid) for r in calls.where("userid IS NOT NULL").collect()] == [(9, 7)]
+    calls.createOrReplaceTempView("calls")
+    logical = spark.sql("EXPLAIN EXTENDED SELECT * FROM calls").first()[0].split("== Optimized Logical Plan ==")[1]
+    assert logical.split()[0].startswith("Union")
+
+
 def test_scans_prune_columns(spark, data_root):
     df = jobs.quiz_attempt_progression(spark, os.path.join(data_root, "sf0.001"))
     plan = physical_plan(spark, df)
