@@ -8,6 +8,8 @@ it covers.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,13 +61,14 @@ def activity_participation(stacked: DataFrame) -> DataFrame:
 
 
 def approx_unique_students(stacked: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As participation, with a HyperLogLog++ estimate of distinct students.
+    """As participation, with a HyperLogLog estimate of distinct students, ``rsd`` its relative standard deviation.
 
-    The sketch has a fixed size per activity, so the aggregate stays cheap no
-    matter how many students an activity has.
+    A sketch grows with an activity's students up to a fixed size, so the aggregate
+    stays cheap for many small activities and for activities with many students.
     """
+    size = math.ceil(2 * math.log2(1.04 / rsd))
     return stacked.groupBy("kind", *KEY).agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("anon_user", rsd).cast("long").alias("students_est")
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg("anon_user", size)).alias("students_est")
     )
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 import os
 
+from test_plans import physical_plan
+
 from coursepulse import jobs
+from coursepulse.plans.reports import approx_unique_students
 
 
 def test_approx_unique_students_error_bound(spark, data_root):
@@ -24,6 +27,14 @@ def test_approx_unique_students_error_bound(spark, data_root):
     assert within >= 0.95 * len(exact)
 
 
+def test_small_activities_have_small_sketches(spark):
+    """Counting a few students in each of many activities needs no full-sized sketch for each."""
+    stacked = spark.range(0, 6000, 1, 2).selectExpr("'quiz' AS kind", "1L AS course_id", "id % 3000 AS cmid", "concat('u_', id) AS anon_user")
+    counted = approx_unique_students(stacked)
+    assert counted.where("rows = 2 AND students_est = 2").count() == 3000
+    assert "approx_count_distinct" not in physical_plan(spark, counted)
+
+
 def test_approx_quartiles_rank_bound(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     facts = jobs.course_export(spark, tables).quiz_attempts().where("score_pct IS NOT NULL")
