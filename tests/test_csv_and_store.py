@@ -54,6 +54,25 @@ def test_store_replaces_only_given_activities(spark):
     assert got == [(1, 10, 1, "finished"), (1, 11, 3, "finished")]
 
 
+def test_many_activities_share_few_folders(spark):
+    facts = spark.range(900).selectExpr("id % 20 AS course_id", "id % 300 AS cmid", "id AS attemptid")
+    store = FactStore(spark, tempfile.mkdtemp(prefix="store-many-"), facts.schema)
+    store.write_activities(facts, facts.select("course_id", "cmid"), "first")
+    folders = {file.parent for file in pathlib.Path(store.facts_path).rglob("*.parquet")}
+    assert 1 < len(folders) <= 16
+    places = spark.read.parquet(store.facts_path).groupBy("course_id", "cmid").agg(F.count_distinct("activities").alias("n"))
+    assert places.where("n > 1").isEmpty()
+    assert sorted(map(tuple, store.read().collect())) == sorted(map(tuple, facts.collect()))
+
+
+def test_small_files_are_written_by_several_tasks(spark):
+    facts = spark.range(400).selectExpr("1L AS course_id", "id AS cmid", "id AS attemptid")
+    written = csv.write_activity_files(facts, "quiz", tempfile.mkdtemp(prefix="csv-many-"), ["attemptid"])
+    by_task = written.select("cmid", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.cmid for r in by_task) == list(range(400))
+    assert len({r.task for r in by_task}) > 1
+
+
 class Stop(Exception):
     pass
 
