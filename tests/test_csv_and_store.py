@@ -7,6 +7,7 @@ import glob
 import hashlib
 import os
 import pathlib
+import re
 import tempfile
 
 from compare import diff
@@ -267,6 +268,19 @@ def test_exports_replace_activities_in_one_store(spark, data_root):
         assert export.facts(kind).dtypes == [(f.name, f.dataType.simpleString()) for f in jobs.fact_store(spark, kind, root).schema]
 
 
+def test_fact_plans_stay_small_enough_for_the_jvm_to_compile(spark, raw, capsys):
+    """The JVM interprets methods of more than 8000 bytes, many times slower."""
+    export = jobs.course_export(spark, raw.write())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for kind in jobs.KINDS:
+            export.facts(kind).explain("codegen")
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+            assert sizes and max(sizes) < 8000, (kind, sizes)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_only_folders_of_this_run_are_removed(spark):
     import pytest
 

@@ -86,6 +86,11 @@ def test_parse_integer_text(spark, text, value):
     assert df.select(parse_integer_text(F.col("s"))).first()[0] == value
 
 
+@pytest.mark.parametrize("text,value", [("12\n", 12), ("12\u2028", 12), ("\u00a07", 7), ("0" * 20 + "5", 5), ("9" * 18, 10**18 - 1), ("9" * 20, None)])
+def test_parse_integer_text_with_odd_edges_and_lengths(spark, text, value):
+    assert spark.createDataFrame([(text,)], "s string").select(parse_integer_text(F.col("s"))).first()[0] == value
+
+
 def test_first_truthy_and_scores(spark):
     df = spark.createDataFrame(
         [(0, 500, 3.0, 9.0, 10.0), (700, 500, 3.0, 0.0, 10.0), (None, 5, None, 9.0, 0.0)],
