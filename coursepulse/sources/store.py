@@ -57,6 +57,11 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table, made without starting Python workers."""
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 class FactStore:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
@@ -67,7 +72,7 @@ class FactStore:
 
     def manifest(self) -> DataFrame:
         stored = read_if_there(self.spark, self.manifest_path, MANIFEST_SCHEMA)
-        return self.spark.createDataFrame([], MANIFEST_SCHEMA) if stored is None else stored
+        return no_rows(self.spark, MANIFEST_SCHEMA) if stored is None else stored
 
     def current(self) -> DataFrame:
         """The write each activity currently shows."""
@@ -109,7 +114,7 @@ class FactStore:
             visible = visible.join(activities, ACTIVITY, "left_semi")
         writes = [r["write_id"] for r in visible.select("write_id").distinct().collect()]  # one for each export still in use
         if not writes:
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         return self._facts(writes).join(visible, [*ACTIVITY, "write_id", FOLDER], "left_semi").select(*self.schema.fieldNames())
 
     def refresh(self, facts: DataFrame, run_id: str, activities: DataFrame | None = None) -> DataFrame:

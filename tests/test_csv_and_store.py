@@ -281,6 +281,22 @@ def test_fact_plans_stay_small_enough_for_the_jvm_to_compile(spark, raw, capsys)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_a_run_computes_its_selected_activities_once(spark, raw):
+    raw.add("selections", course_id=3, quiz="1")
+    raw.add("course_modules", course_id=3, section=1, seq=1, cmid=1, modname="quiz", instance=11, name="Q")
+    tables = raw.write()
+    export = jobs.export_run(spark, tables)
+    assert [r.cmid for r in export.selected("quiz").collect()] == [1]
+    assert not any(file.startswith(f"file://{tables}") for file in export.selected("quiz").inputFiles())
+
+
+def test_an_empty_store_starts_no_python_workers(spark):
+    store = new_store(spark, "empty", "course_id long, cmid long, attemptid long")
+    for table in (store.manifest(), store.read()):
+        assert table.isEmpty() and "ExistingRDD" not in table._jdf.queryExecution().toString()
+    assert store.read().dtypes == [("course_id", "bigint"), ("cmid", "bigint"), ("attemptid", "bigint")]
+
+
 def test_only_folders_of_this_run_are_removed(spark):
     import pytest
 
