@@ -241,6 +241,15 @@ def test_refresh_since_a_fetch_rebuilds_what_new_records_touch(spark, raw):
     assert all(r.added == r.removed == 0 for r in jobs.refresh_course_export(spark, tables, root).collect())
 
 
+def test_the_attempt_log_is_spread_over_more_tasks_as_it_grows(spark, raw, monkeypatch):
+    for n in range(60):
+        raw.add("quiz_attempt_log", course_id=3, quizid=1, userid=7, attemptid=n, state="finished", fetched_at=dt.datetime(2026, 1, 1))
+    monkeypatch.setattr(jobs, "ATTEMPTS_PER_TASK", 2)
+    current = jobs.export_run(spark, raw.write()).current_attempts()
+    assert current.rdd.getNumPartitions() == 30
+    assert current.count() == 60
+
+
 def test_copy_leaves_erased_users_behind(spark):
     schema = "course_id long, cmid long, anon_user string"
     store, target = new_store(spark, "full", schema), new_store(spark, "clean", schema)
