@@ -25,6 +25,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,9 +148,16 @@ class FactStore:
         return changes
 
     def _row_changes(self, before: DataFrame, after: DataFrame, changed: DataFrame) -> DataFrame:
-        """Rows added to and removed from each of the ``changed`` activities."""
-        sides = before.withColumns({"_old": F.lit(1), "_new": F.lit(0)}).unionByName(after.withColumns({"_old": F.lit(0), "_new": F.lit(1)}))
-        rows = sides.join(changed, ACTIVITY, "left_semi").groupBy(*self.schema.fieldNames()).agg(F.sum("_old").alias("old"), F.sum("_new").alias("new"))
+        """Rows added to and removed from each of the ``changed`` activities.
+
+        Rows are told apart by 128 bits of hashes over all columns, so only those are shuffled.
+        """
+        columns = self.schema.fieldNames()
+        hashes = [row_hash(columns).alias("_hash"), row_hash(columns, seed=1).alias("_other_hash")]
+        old = before.select(*ACTIVITY, *hashes, F.lit(1).alias("_old"), F.lit(0).alias("_new"))
+        new = after.select(*ACTIVITY, *hashes, F.lit(0).alias("_old"), F.lit(1).alias("_new"))
+        sides = old.unionByName(new).join(changed, ACTIVITY, "left_semi")
+        rows = sides.groupBy(*ACTIVITY, "_hash", "_other_hash").agg(F.sum("_old").alias("old"), F.sum("_new").alias("new"))
         return rows.groupBy(*ACTIVITY).agg(
             F.sum("old").alias("rows_before"),
             F.sum("new").alias("rows_after"),
@@ -170,9 +178,15 @@ class FactStore:
         return before.join(kept, ACTIVITY).select(*ACTIVITY, (F.col("before") - F.col("kept")).alias("removed"), "kept")
 
 
+def row_hash(columns: list[str], seed: int = 0) -> Column:
+    """64-bit hash of a row.  ``xxhash64`` passes over NULLs, so which columns are NULL is hashed too."""
+    nulls = reduce(Column.__add__, [F.col(c).isNull().cast("long") * F.lit(2**i) for i, c in enumerate(columns)])
+    return F.xxhash64(F.lit(seed), nulls, *columns)
+
+
 def _digests(facts: DataFrame, columns: list[str], name: str) -> DataFrame:
     """Per activity, the number of its rows and two order-free sums of their hashes, as one struct ``name``."""
-    hashed = facts.select(*ACTIVITY, F.xxhash64(*columns).alias("_hash"))
+    hashed = facts.select(*ACTIVITY, row_hash(columns).alias("_hash"))
     sums = F.struct(F.count("*").alias("rows"), F.bit_xor("_hash").alias("mixed"), F.sum(F.shiftright("_hash", 32)).alias("total"))
     return hashed.groupBy(*ACTIVITY).agg(sums.alias(name))
 

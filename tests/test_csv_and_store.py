@@ -195,6 +195,16 @@ def test_refresh_writes_only_what_changed(spark):
     assert store.manifest().where("run_id = 'third'").count() == 0
 
 
+def test_refresh_sees_a_value_move_to_another_column(spark):
+    schema = "course_id long, cmid long, raw_max double, scaled_max double"
+    store = new_store(spark, "moved", schema)
+    first = spark.createDataFrame([(1, 10, 5.0, None)], schema)
+    store.write_activities(first, first.select("course_id", "cmid"), "first")
+    now = spark.createDataFrame([(1, 10, None, 5.0)], schema)
+    assert [(r.added, r.removed) for r in store.refresh(now, "second").collect()] == [(1, 1)]
+    assert store.read().collect() == now.collect()
+
+
 def test_refresh_of_some_activities_reads_no_others(spark):
     schema = "course_id long, cmid long, attemptid long"
     store = new_store(spark, "partial", schema)
@@ -241,6 +251,19 @@ def test_refresh_since_a_fetch_rebuilds_what_new_records_touch(spark, raw):
     assert all(r.added == r.removed == 0 for r in jobs.refresh_course_export(spark, tables, root).collect())
 
 
+def test_the_attempt_log_is_cut_only_for_few_quizzes(spark, raw):
+    raw.add("selections", course_id=3, quiz="1,2,3,4,5")
+    raw.add("enrolments", course_id=3, userid=7, seq=1)
+    for n in range(1, 6):
+        raw.add("course_modules", course_id=3, section=1, seq=n, cmid=n, modname="quiz", instance=10 + n, name="Q")
+        raw.add("quiz_attempt_log", course_id=3, quizid=10 + n, userid=7, attemptid=n, state="finished", fetched_at=dt.datetime(2026, 1, 1))
+    export = jobs.export_run(spark, raw.write())
+    for wanted, cut in (([2], True), ([1, 2, 3], False)):
+        narrowed = export.narrowed("quiz", export.selected("quiz").where(F.col("cmid").isin(wanted)).select("course_id", "cmid"))
+        assert (narrowed.tables is not export.tables) == cut
+        assert sorted(r.cmid for r in narrowed.facts("quiz").collect()) == wanted
+
+
 def test_the_attempt_log_is_spread_over_more_tasks_as_it_grows(spark, raw, monkeypatch):
     for n in range(60):
         raw.add("quiz_attempt_log", course_id=3, quizid=1, userid=7, attemptid=n, state="finished", fetched_at=dt.datetime(2026, 1, 1))
