@@ -50,3 +50,12 @@ def test_scans_prune_columns(spark, data_root):
     schemas = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema:")]
     assert schemas and all("fetched_at" in line or "attemptid" not in line for line in schemas)
     assert not any("subject" in line for line in schemas)
+
+
+def test_roster_is_not_broadcast(spark, raw):
+    """The roster grows with the students, so joining attempts to it must not pass it through Spark's driver."""
+    raw.add("selections", course_id=1, quiz="5")
+    raw.add("course_modules", course_id=1, section=1, seq=1, cmid=5, modname="quiz", instance=9, name="Q")
+    raw.add("enrolments", course_id=1, userid=7, seq=0)
+    plan = physical_plan(spark, jobs.course_export(spark, raw.write()).quiz_attempts())
+    assert "HashJoin LeftSemi" in plan and "BroadcastHashJoin LeftSemi" not in plan
